@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 from lakeshift.functions.columns import col_
 
@@ -106,7 +107,7 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def is_strict_json(text: pd.Series) -> pd.Series:
     """True when the text is exactly one valid JSON value (RFC 8259), allowing
     surrounding white space; NaN and Infinity are rejected."""

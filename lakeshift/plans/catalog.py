@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import storage_jobs
+from lakeshift.plans import ledger_jobs, metadata_jobs, storage_jobs
 
 JOBS = {
     "scan_blob_manifest": storage_jobs.scan_blob_manifest,
@@ -16,7 +16,30 @@ JOBS = {
     "sync_backlog_by_container": storage_jobs.sync_backlog_by_container,
     "workspace_sync_volume": storage_jobs.workspace_sync_volume,
     "reconcile_blob_contents": storage_jobs.reconcile_blob_contents,
+    "latest_copy_status": ledger_jobs.latest_copy_status,
+    "copy_failure_summary": ledger_jobs.copy_failure_summary,
+    "copy_throughput_hourly": ledger_jobs.copy_throughput_hourly,
+    "sync_summary": ledger_jobs.sync_summary,
+    "resume_storage_sync": ledger_jobs.resume_storage_sync,
+    "copy_wave_plan": ledger_jobs.copy_wave_plan,
+    "read_listing_documents": metadata_jobs.read_listing_documents,
+    "read_secret_values": metadata_jobs.read_secret_values,
+    "sanitize_job_documents": metadata_jobs.sanitize_job_documents,
+    "sanitize_job_tasks": metadata_jobs.sanitize_job_tasks,
+    "remap_cluster_ids": metadata_jobs.remap_cluster_ids,
+    "jobs_with_unmapped_clusters": metadata_jobs.jobs_with_unmapped_clusters,
+    "migrate_jobs": metadata_jobs.migrate_jobs,
+    "job_mapping_roundtrip": metadata_jobs.job_mapping_roundtrip,
+    "failed_job_creates": metadata_jobs.failed_job_creates,
+    "duplicate_job_creates": metadata_jobs.duplicate_job_creates,
+    "job_name_collisions": metadata_jobs.job_name_collisions,
+    "migrate_secret_scopes": metadata_jobs.migrate_secret_scopes,
+    "placeholder_secrets_by_scope": metadata_jobs.placeholder_secrets_by_scope,
+    "unused_secret_values": metadata_jobs.unused_secret_values,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
-JSON_COLUMNS: dict[str, tuple[str, ...]] = {}
+JSON_COLUMNS: dict[str, tuple[str, ...]] = {
+    "sanitize_job_documents": ("doc",),
+    "sanitize_job_tasks": ("task",),
+}
