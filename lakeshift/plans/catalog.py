@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import ledger_jobs, metadata_jobs, storage_jobs
+from lakeshift.plans import inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs
 
 JOBS = {
     "scan_blob_manifest": storage_jobs.scan_blob_manifest,
@@ -36,10 +36,25 @@ JOBS = {
     "migrate_secret_scopes": metadata_jobs.migrate_secret_scopes,
     "placeholder_secrets_by_scope": metadata_jobs.placeholder_secrets_by_scope,
     "unused_secret_values": metadata_jobs.unused_secret_values,
+    "normalize_workspaces": inventory_jobs.normalize_workspaces,
+    "normalize_subnets": inventory_jobs.normalize_subnets,
+    "distinct_security_groups": inventory_jobs.distinct_security_groups,
+    "lake_accounts": inventory_jobs.lake_accounts,
+    "match_private_endpoints": inventory_jobs.match_private_endpoints,
+    "access_connectors": inventory_jobs.access_connectors,
+    "target_storage_names": inventory_jobs.target_storage_names,
+    "target_workspace_plan": inventory_jobs.target_workspace_plan,
+    "target_network_plan": inventory_jobs.target_network_plan,
+    "target_container_plan": inventory_jobs.target_container_plan,
+    "target_firewall_rules": inventory_jobs.target_firewall_rules,
+    "target_role_grants": inventory_jobs.target_role_grants,
+    "target_connector_and_endpoint_plan": inventory_jobs.target_connector_and_endpoint_plan,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
 JSON_COLUMNS: dict[str, tuple[str, ...]] = {
     "sanitize_job_documents": ("doc",),
     "sanitize_job_tasks": ("task",),
+    "lake_accounts": ("cors", "network_rules"),
+    "access_connectors": ("identity",),
 }
