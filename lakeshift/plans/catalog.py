@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs
+from lakeshift.plans import (inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, table_jobs,
+                             workspace_jobs)
 
 JOBS = {
     "scan_blob_manifest": storage_jobs.scan_blob_manifest,
@@ -49,6 +50,18 @@ JOBS = {
     "target_firewall_rules": inventory_jobs.target_firewall_rules,
     "target_role_grants": inventory_jobs.target_role_grants,
     "target_connector_and_endpoint_plan": inventory_jobs.target_connector_and_endpoint_plan,
+    "table_storage_footprint": table_jobs.table_storage_footprint,
+    "orphan_blobs_by_container": table_jobs.orphan_blobs_by_container,
+    "migrate_catalog_tables": table_jobs.migrate_catalog_tables,
+    "workspace_move_groups": table_jobs.workspace_move_groups,
+    "clone_table": table_jobs.clone_table,
+    "attach_external_table": table_jobs.attach_external_table,
+    "notebook_census": workspace_jobs.notebook_census,
+    "reconcile_workspace_objects": workspace_jobs.reconcile_workspace_objects,
+    "migrate_notebooks": workspace_jobs.migrate_notebooks,
+    "validate_migration": workspace_jobs.validate_migration,
+    "migration_report": workspace_jobs.migration_report,
+    "workspace_readiness": workspace_jobs.workspace_readiness,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
