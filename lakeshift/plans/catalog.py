@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import (inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, table_jobs,
+from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, table_jobs,
                              workspace_jobs)
 
 JOBS = {
@@ -62,6 +62,13 @@ JOBS = {
     "validate_migration": workspace_jobs.validate_migration,
     "migration_report": workspace_jobs.migration_report,
     "workspace_readiness": workspace_jobs.workspace_readiness,
+    "approx_distinct_objects_by_account": analysis_jobs.approx_distinct_objects_by_account,
+    "approx_size_quantiles_by_container": analysis_jobs.approx_size_quantiles_by_container,
+    "approx_heavy_prefixes": analysis_jobs.approx_heavy_prefixes,
+    "sampled_digest_audit": analysis_jobs.sampled_digest_audit,
+    "quarantine_malformed_documents": analysis_jobs.quarantine_malformed_documents,
+    "task_dependency_depth": analysis_jobs.task_dependency_depth,
+    "job_graph_problems": analysis_jobs.job_graph_problems,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
