@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, table_jobs,
-                             workspace_jobs)
+from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, stream_jobs,
+                             table_jobs, workspace_jobs)
 
 JOBS = {
     "scan_blob_manifest": storage_jobs.scan_blob_manifest,
@@ -69,6 +69,12 @@ JOBS = {
     "quarantine_malformed_documents": analysis_jobs.quarantine_malformed_documents,
     "task_dependency_depth": analysis_jobs.task_dependency_depth,
     "job_graph_problems": analysis_jobs.job_graph_problems,
+    "stream_copy_progress": stream_jobs.stream_copy_progress,
+    "stream_copy_windows": stream_jobs.stream_copy_windows,
+    "stream_copy_sessions": stream_jobs.stream_copy_sessions,
+    "stream_retry_alerts": stream_jobs.stream_retry_alerts,
+    "stream_manifest_upsert": stream_jobs.stream_manifest_upsert,
+    "stream_job_definition_upsert": stream_jobs.stream_job_definition_upsert,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
