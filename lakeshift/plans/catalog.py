@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, storage_jobs, stream_jobs,
+from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, model_jobs, storage_jobs, stream_jobs,
                              table_jobs, workspace_jobs)
 
 JOBS = {
@@ -75,6 +75,8 @@ JOBS = {
     "stream_retry_alerts": stream_jobs.stream_retry_alerts,
     "stream_manifest_upsert": stream_jobs.stream_manifest_upsert,
     "stream_job_definition_upsert": stream_jobs.stream_job_definition_upsert,
+    "copy_failure_risk": model_jobs.copy_failure_risk,
+    "copy_duration_model": model_jobs.copy_duration_model,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
