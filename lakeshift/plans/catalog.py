@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, model_jobs, storage_jobs, stream_jobs,
-                             table_jobs, workspace_jobs)
+                             run_jobs, table_jobs, workspace_jobs)
 
 JOBS = {
     "scan_blob_manifest": storage_jobs.scan_blob_manifest,
@@ -77,6 +77,9 @@ JOBS = {
     "stream_job_definition_upsert": stream_jobs.stream_job_definition_upsert,
     "copy_failure_risk": model_jobs.copy_failure_risk,
     "copy_duration_model": model_jobs.copy_duration_model,
+    "export_source_config": run_jobs.export_source_config,
+    "plan_target_resources": run_jobs.plan_target_resources,
+    "workspace_migration_run": run_jobs.workspace_migration_run,
 }
 
 # Columns holding JSON text, compared as parsed documents rather than as text.
