@@ -15,7 +15,7 @@ from lakeshift.sources.tables import SCHEMAS, table_path
 
 
 def _norm(value, as_json=False):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if as_json:
         if isinstance(value, float) and math.isnan(value):
