@@ -31,16 +31,24 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
 
 def paired_sides(listing: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct source objects of paired accounts and distinct target objects of
-    their target accounts, each tagged with its pair."""
+    their target accounts, each tagged with its pair.
+
+    Objects are tagged with their pair first (the pair table is small) and
+    repeats are collapsed on (target_account, container, path), the key of the
+    join that follows, so the collapse and the join share one shuffle per side.
+    """
     cur = current_pairs(pairs)
-    src = (objects(listing, "source")
+    key = ["target_account", "container", "path"]
+    src = (listing.filter(F.col("side") == "source")
            .join(cur.withColumnRenamed("source_account", "account"), "account")
            .select("workspace_id", F.col("account").alias("source_account"), "target_account",
-                   "container", "path", "size_bytes", "mtime", "content_md5"))
-    dst = (objects(listing, "target")
+                   "container", "path", "size_bytes", "mtime", "content_md5")
+           .dropDuplicates(key))
+    dst = (listing.filter(F.col("side") == "target")
            .join(cur.withColumnRenamed("target_account", "account"), "account")
            .select("workspace_id", "source_account", F.col("account").alias("target_account"),
-                   "container", "path", "size_bytes", "mtime", "content_md5"))
+                   "container", "path", "size_bytes", "mtime", "content_md5")
+           .dropDuplicates(key))
     return src, dst
 
 
