@@ -33,8 +33,9 @@ _PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A text without a match of this has no match of the pattern.
-_HINTS = {"email": "@", "ip": ".", "phone": "+"}
+#: Most texts hold none of a kind. One cheap look for this, which every valid value
+#: contains, spares them the search for positions.
+_HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 
 #: Characters on each side of a value that are its context.
 _REACH = 80
@@ -66,7 +67,7 @@ def base_spans(text: Column) -> Column:
     each = []
     for rank, kind in enumerate(KINDS):
         found = F.transform(F.filter(match_spans(text, _PATTERNS[kind]), _checker(kind)), _labeller(kind, rank))
-        each.append(F.when(F.contains(text, F.lit(_HINTS[kind])), found).otherwise(F.array().cast(f"array<{_SPAN}>")) if kind in _HINTS else found)
+        each.append(F.when(text.rlike(_HINTS[kind]), found).otherwise(F.array().cast(f"array<{_SPAN}>")))
     return F.array_sort(F.concat(*each))
 
 

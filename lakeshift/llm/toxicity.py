@@ -109,7 +109,7 @@ def _choose(own: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", terms: list[list[str]] | None = None,
-        max_features: int = 4096, swap_penalty: float = 4.0, sparsity: float = 2e-4, rounds: int = 600) -> ToxicityModel:
+        max_features: int = 4096, swap_penalty: float = 4.0, sparsity: float = 1e-4, rounds: int = 600) -> ToxicityModel:
     """Fit on all rows of ``labelled``, which the caller keeps bounded.
 
     Minimises mean log loss + ``swap_penalty`` x mean squared change of the linear
