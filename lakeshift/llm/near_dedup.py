@@ -10,9 +10,10 @@ under an equal key. Most pairs further apart meet as well: of the pairs with a
 similarity of exactly 0.75, one in 20,000 does not.
 
 Documents with equal sets are one class with one member in the index. Within a
-key, each member is first compared with the smallest one only, which links groups of
-copies without listing their pairs. Then members still in different groups are compared
-with each other, by signature inside the join and by their full sets if close enough.
+key, the smallest member comes first; each document is compared with the one that comes
+first under most of its keys, which links groups of copies without listing their
+pairs. Then members of a key still in different groups are compared with each other, by
+a longer signature inside the join and by their full sets if close enough.
 A link always rests on the full sets.
 
 Null, empty and blank texts have no shingles and link with nothing. Texts with fewer
@@ -46,11 +47,21 @@ _PER_LONG = 7
 _LOW = sum(0x7F << 8 * i for i in range(_PER_LONG))
 _HIGH = sum(0x80 << 8 * i for i in range(_PER_LONG))
 _SIGNATURE = [f"q{i}" for i in range(-(-_HASHES // _PER_LONG))]
+#: Members that the index can't tell apart get a longer signature of single bits. At a
+#: similarity of 0.75 an eighth of the bits differ; the bound lies 4.5 standard
+#: deviations above.
+_BITS = 1024
+_FAR_BITS = 176
+
+#: Ids up to which a list of them is broadcast.
+_FEW_IDS = 1_000_000
 
 _random = np.random.default_rng(20)
 _PLACE = _random.integers(0, 2**63, _WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = _random.integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SALT = _random.integers(0, 2**63, _HASHES, dtype=np.uint64)
+_BIT_FACTOR = _random.integers(0, 2**63, _BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BIT_SALT = _random.integers(0, 2**63, _BITS, dtype=np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -125,6 +136,19 @@ def _shingle_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingles(t).tobytes() for t in texts])
 
 
+def _sketches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """One bit of each of ``_BITS`` minimum hashes, 64 to a long."""
+    for texts in batches:
+        out = []
+        for own in map(shingles, texts):
+            bits = np.empty(_BITS, dtype=bool)
+            for i in range(0, _BITS, 64):
+                mixed = (own ^ _BIT_SALT[i:i + 64, None]) * _BIT_FACTOR[i:i + 64, None]
+                bits[i:i + 64] = _mix((mixed ^ (mixed >> np.uint64(32))).min(axis=1)) >> np.uint64(63)
+            out.append(np.packbits(bits).view(np.int64))
+        yield pd.Series(out)
+
+
 def _alike(percent: int):
     @pandas_udf("boolean")
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -146,11 +170,25 @@ def _close(percent: int) -> Column:
     return (100 * small >= percent * large) & (differing <= _FAR)
 
 
+def _still_close(percent: int) -> Column:
+    """The same by the longer signature."""
+    differing = reduce(lambda x, y: x + y, [
+        F.bit_count(F.col("l.bits")[i].bitwiseXOR(F.col("r.bits")[i])) for i in range(_BITS // 64)])
+    return (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (differing <= _FAR_BITS)
+
+
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of the distinct ``ids``; a short list goes to the
+    texts, and only for a long one do the texts move."""
+    ids = saved(ids, "ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= _FEW_IDS else ids, "id", "left_semi")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are alike. Only the texts of members that occur
     in a pair are turned into sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(texts.join(ends, "id", "left_semi").select("id", pandas_udf(_shingle_bytes, "binary")("text").alias("set")), "sets")
+    sets = saved(_texts_of(texts, ends).select("id", pandas_udf(_shingle_bytes, "binary")("text").alias("set")), "sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
     return saved(both.filter(_alike(percent)("set_a", "set_b")).select("a", "b"), "links")
@@ -171,7 +209,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
                    .filter("many > 1").drop("many"), "keys")
     held = saved(keyed.join(shared, "key"), "held")
     signature = members.drop("keys")
-    stars = (held.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    # Of the members that come first under its keys, the one that shares most keys.
+    likeliest = (held.filter("id != first").groupBy("id", "first").agg(F.count(F.lit(1)).alias("keys"))
+                 .groupBy("id").agg(F.max_by("first", F.struct("keys", -F.col("first"))).alias("b")))
+    stars = (likeliest.select(F.col("id").alias("a"), "b")
              .join(signature.alias("l"), F.col("a") == F.col("l.id")).join(signature.alias("r"), F.col("b") == F.col("r.id"))
              .filter(_close(percent)).select("a", "b"))
     links = _links(saved(stars, "pairs"), texts, percent)
@@ -180,9 +221,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
     grouped = saved(held.join(labels.withColumnRenamed("v", "id"), "id").select("key", "id", "label"), "grouped")
     mixed = saved(grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high"), "mixed")
-    rest = saved(grouped.join(mixed.select("key"), "key").join(signature, "id"), "rest")
+    unsettled = saved(grouped.join(mixed.select("key"), "key"), "unsettled")
+    sketches = saved(_texts_of(texts, unsettled.select("id").distinct())
+                     .select("id", pandas_udf(_sketches, "array<long>")("text").alias("bits")), "sketches")
+    rest = saved(unsettled.join(members.select("id", "n"), "id").join(sketches, "id"), "rest")
     apart = (rest.alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                                  & (F.col("l.label") != F.col("r.label")) & _close(percent))
+                                  & (F.col("l.label") != F.col("r.label")) & _still_close(percent))
              .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
     more = _links(saved(apart, "pairs"), texts, percent)
     if not more.isEmpty():
