@@ -2,8 +2,8 @@
 
 API exports are kept as text and parsed into ``variant`` values on demand, which
 keeps unknown keys, explicit nulls and integers of any length. Spark's parser
-stops after the first complete value, so a cheap guard rejects documents whose
-last character cannot close the value they open; the strict check for
+stops after the first complete value, so documents are parsed as the first element of
+an array that ends in a marker: only one whole value puts the marker second. The strict check for
 quarantine is an Arrow-batched validator that applies RFC 8259 exactly.
 """
 
@@ -19,23 +19,15 @@ from pyspark.sql.types import BooleanType
 
 from lakeshift.functions.columns import col_
 
-_CLOSERS = {"{": "}", "[": "]", '"': '"'}
-
-
-def _guard(text: Column) -> Column:
-    trimmed = F.trim(text)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = F.lit(True)
-    for opener, closer in _CLOSERS.items():
-        closes = F.when(first == opener, last == closer).otherwise(closes)
-    return closes
+_MARKER = "end of the document"
 
 
 def parse(text: str | Column) -> Column:
-    """Parse JSON text to a variant; NULL for text that is not valid JSON."""
-    t = col_(text)
-    return F.when(_guard(t), F.try_parse_json(t))
+    """Parse JSON text to a variant; NULL for text that is not exactly one valid
+    value, white space around it allowed."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit(f',"{_MARKER}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == _MARKER
+    return F.when(whole & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def get(v: Column, path: str) -> Column:

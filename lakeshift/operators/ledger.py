@@ -57,7 +57,7 @@ def copy_throughput_hourly(ledger: DataFrame) -> DataFrame:
     and UTC hour."""
     busy = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
     return (ledger.filter(F.col("status") == "ok")
-            .groupBy("target_account", F.date_trunc("hour", "finished_at").alias("hour"))
+            .groupBy("target_account", F.timestamp_seconds(F.floor(F.unix_seconds("finished_at") / 3600) * 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("bytes_copied").alias("bytes"),
                  F.sum(busy).alias("busy_seconds"))
             .withColumn("mib_per_busy_second",

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.sources.tables import SCHEMAS
+
 OBJECT_KEY = ["account", "container", "path"]
 MANIFEST_COLUMNS = ["account", "container", "path", "side", "size_bytes", "mtime", "content_md5"]
 
@@ -37,11 +39,13 @@ def scan_manifest(listing: DataFrame) -> DataFrame:
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Persist a manifest as Parquet partitioned by account."""
-    (manifest.repartition("account")
+    """Persist a manifest as Parquet partitioned by account; large accounts are
+    split over several tasks and files."""
+    (manifest.hint("rebalance", "account")
      .write.mode("overwrite").partitionBy("account").parquet(path))
 
 
 def read_manifest(spark, path: str) -> DataFrame:
     """Read a manifest written by :func:`write_manifest` in its column order."""
-    return spark.read.parquet(path).select(*MANIFEST_COLUMNS)
+    schema = spark.createDataFrame([], SCHEMAS["blob_listing"]).select(*MANIFEST_COLUMNS).schema
+    return spark.read.schema(schema).parquet(path).select(*MANIFEST_COLUMNS)

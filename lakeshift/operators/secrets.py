@@ -2,8 +2,7 @@
 
 Values are joined in only to decide whether a key gets its supplied value or a
 dated placeholder; outputs carry the decision (``is_placeholder``), never the
-value. :func:`secret_put_requests` is the one function that returns values, for
-the writer that stores them in the target.
+value. The writer that stores them in the target looks them up itself.
 """
 
 from __future__ import annotations
@@ -66,13 +65,14 @@ def migrate_secret_scopes(documents: DataFrame) -> DataFrame:
 
 
 def secret_put_requests(documents: DataFrame, run_epoch: int) -> DataFrame:
-    """What to store per listed key: the supplied value, or
-    ``PLACEHOLDER_MIGRATE_ME_<run_epoch>`` when none is supplied. Keep this
-    DataFrame out of logs, reports and default sinks."""
-    value = F.coalesce(F.nullif(F.col("value"), F.lit("")),
-                       F.lit(f"{PLACEHOLDER_PREFIX}{run_epoch}"))
+    """What to create per listed key: ``placeholder`` is
+    ``PLACEHOLDER_MIGRATE_ME_<run_epoch>`` where no value is supplied. Where it is
+    NULL, whoever stores the key looks the value up in the supplied document; values
+    never enter a written table."""
+    missing = F.coalesce(F.col("value"), F.lit("")) == ""
+    value = F.when(missing, F.lit(f"{PLACEHOLDER_PREFIX}{run_epoch}"))
     return (_resolved(documents).filter(F.col("key").isNotNull())
-            .select("workspace_id", "scope", "key", value.alias("value")))
+            .select("workspace_id", "scope", "key", value.alias("placeholder")))
 
 
 def placeholder_secrets_by_scope(migrated: DataFrame) -> DataFrame:

@@ -56,10 +56,10 @@ def small_files_by_container(listing: DataFrame, threshold: int = SMALL_FILE_BYT
             .withColumn("small_share", F.col("n_small").cast("double") / F.col("n_files")))
 
 
-def stale_data_by_container(listing: DataFrame, cutoff: str = "2026-04-01 00:00:00") -> DataFrame:
+def stale_data_by_container(listing: DataFrame, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:
     """Per (account, container, access tier): all objects and those not modified
-    since ``cutoff`` (UTC)."""
-    stale = F.col("mtime") < F.to_timestamp(F.lit(cutoff))
+    since ``cutoff``, which names its time zone."""
+    stale = F.col("mtime") < F.lit(cutoff).cast("timestamp")
     return (source_objects(listing)
             .groupBy("account", "container", "access_tier")
             .agg(F.count(F.lit(1)).alias("n_files"),

@@ -1,7 +1,7 @@
 """Planning a one-way recursive sync between paired storage accounts.
 
 The plan is one full outer join of source and target objects on
-(target account, container, path). Pairs are tiny next to listings; adaptive
+(pair, container, path), so accounts that share a target keep their own files. Pairs are tiny next to listings; adaptive
 execution turns the pair join into a broadcast once their size is measured.
 The object join is keyed by path, so a hot account or container does not land
 in one task.
@@ -34,11 +34,11 @@ def paired_sides(listing: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataF
     their target accounts, each tagged with its pair.
 
     Objects are tagged with their pair first (the pair table is small) and
-    repeats are collapsed on (target_account, container, path), the key of the
-    join that follows, so the collapse and the join share one shuffle per side.
+    repeats are collapsed on the pair's source account, container and path, the
+    key of the join that follows, so the collapse and the join share one shuffle per side.
     """
     cur = current_pairs(pairs)
-    key = ["target_account", "container", "path"]
+    key = ["source_account", "container", "path"]
     src = (listing.filter(F.col("side") == "source")
            .join(cur.withColumnRenamed("source_account", "account"), "account")
            .select("workspace_id", F.col("account").alias("source_account"), "target_account",
@@ -56,7 +56,7 @@ def _match(listing: DataFrame, pairs: DataFrame) -> DataFrame:
     src, dst = paired_sides(listing, pairs)
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns])
     d = dst.select(*[F.col(c).alias(f"d_{c}") for c in dst.columns])
-    cond = ((F.col("s_target_account") == F.col("d_target_account"))
+    cond = ((F.col("s_source_account") == F.col("d_source_account"))
             & (F.col("s_container") == F.col("d_container"))
             & (F.col("s_path") == F.col("d_path")))
     j = s.join(d, cond, "full_outer")

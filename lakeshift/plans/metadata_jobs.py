@@ -115,8 +115,8 @@ def migrated_secrets(spark: SparkSession, root: str) -> DataFrame:
 def migrate_secret_scopes(spark: SparkSession, root: str) -> DataFrame:
     """Scopes and keys to recreate, each flagged when it gets a placeholder.
 
-    The put requests (with values) are written to the run folder for the
-    target writer; the returned rows hold no values.
+    The put requests are written to the run folder for the target writer, without
+    supplied values.
     """
     docs = read_table(spark, root, "api_documents")
     out = f"{run_dir(spark, 'migrate_secret_scopes')}/put_requests"

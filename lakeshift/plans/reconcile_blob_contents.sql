@@ -19,4 +19,4 @@ SELECT coalesce(s.workspace_id, t.workspace_id) AS workspace_id,
             WHEN s.size_bytes = t.size_bytes AND s.content_md5 IS NOT DISTINCT FROM t.content_md5 THEN 'match'
             ELSE 'different' END AS status
 FROM s FULL OUTER JOIN t
-  ON s.target_account = t.target_account AND s.container = t.container AND s.path = t.path
+  ON s.source_account = t.source_account AND s.container = t.container AND s.path = t.path

@@ -14,7 +14,7 @@ t AS (SELECT DISTINCT p.workspace_id, p.source_account, b.account AS target_acco
            s.mtime,
            CASE WHEN t.path IS NULL THEN 'copy_new' ELSE 'copy_changed' END AS reason
     FROM s LEFT JOIN t
-      ON s.target_account = t.target_account AND s.container = t.container AND s.path = t.path
+      ON s.source_account = t.source_account AND s.container = t.container AND s.path = t.path
     WHERE t.path IS NULL OR s.size_bytes <> t.size_bytes OR s.mtime > t.mtime)
 SELECT workspace_id, source_account, target_account, container, path, size_bytes, reason,
        (SELECT count(*) FROM copy_ledger l WHERE l.source_account = planned.source_account

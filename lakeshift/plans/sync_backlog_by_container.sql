@@ -21,7 +21,7 @@ SELECT coalesce(s.workspace_id, t.workspace_id) AS workspace_id,
             ELSE 'skip' END AS action,
        coalesce(s.size_bytes, t.size_bytes) AS size_bytes
 FROM s FULL OUTER JOIN t
-  ON s.target_account = t.target_account AND s.container = t.container AND s.path = t.path)
+  ON s.source_account = t.source_account AND s.container = t.container AND s.path = t.path)
 SELECT source_account, container, action, count(*)::BIGINT AS n_files,
        sum(size_bytes)::BIGINT AS bytes
 FROM plan GROUP BY source_account, container, action
