@@ -28,7 +28,7 @@ from lakeshift.session import saved
 
 PAGE_ROWS = 4096
 _QUERY_ROWS = 256
-_LEAF = 64
+_LEAF = 512
 _FANOUT = 8
 _LONG = 2**63 - 1
 
@@ -47,7 +47,8 @@ class _Node:
     radius: float
     to_parent: float
     children: list["_Node"]
-    rows: np.ndarray | None = None
+    ids: np.ndarray | None = None
+    vectors: np.ndarray | None = None
     distances: np.ndarray | None = None
 
 
@@ -56,7 +57,7 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.exact = np.abs(vectors).max(initial=0) ** 2 * max(vectors.shape[1], 1) < 2**53
+        self.largest = np.abs(vectors).max(initial=0) * max(vectors.shape[1], 1)
         self.root = self._build(np.arange(len(ids)), None)
 
     def _build(self, rows: np.ndarray, parent: np.ndarray | None) -> _Node:
@@ -66,16 +67,13 @@ class MTree:
         node = _Node(centre, float(distances.max()), 0.0, [])
         if len(rows) <= _LEAF or node.radius == 0:
             order = np.argsort(distances, kind="stable")
-            node.rows, node.distances = rows[order], distances[order]
+            node.ids, node.vectors, node.distances = self.ids[rows[order]], points[order], distances[order]
             return node
-        # Centres far from each other, each the point furthest from those before.
-        nearest, owner = distances, np.zeros(len(rows), dtype=int)
-        centres = [centre]
-        while len(centres) < _FANOUT and nearest.max() > 0:
-            centres.append(points[int(nearest.argmax())])
-            away = np.linalg.norm(points - centres[-1], axis=1)
-            owner[away < nearest] = len(centres) - 1
-            nearest = np.minimum(nearest, away)
+        # The furthest point makes sure that the rows part; the others share them evenly.
+        picks = [int(distances.argmax()), *np.linspace(0, len(rows) - 1, _FANOUT - 2, dtype=int)]
+        centres = [centre, *points[picks]]
+        away = np.stack([distances, *(np.linalg.norm(points - c, axis=1) for c in centres[1:])])
+        owner = away.argmin(axis=0)
         for i, own in enumerate(centres):
             inside = rows[owner == i]
             if len(inside):
@@ -84,17 +82,18 @@ class MTree:
                 node.children.append(child)
         return node
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if self.exact and np.abs(query).max(initial=0) ** 2 * max(len(query), 1) < 2**53:
-            return (self.vectors[rows] @ query).astype(np.int64)
+    @staticmethod
+    def _long_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Products too large for floating point, kept within a long."""
         whole = [int(x) for x in query]
-        return np.array([max(-_LONG, min(_LONG, sum(int(a) * b for a, b in zip(self.vectors[r], whole)))) for r in rows], dtype=np.int64)
+        return np.array([max(-_LONG, min(_LONG, sum(int(a) * b for a, b in zip(v, whole)))) for v in vectors], dtype=np.int64)
 
     def best(self, own: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
         """The k highest (score, id) but for the entry ``own``, ties to smaller ids;
         entries below ``floor`` may be left out."""
         length = float(np.linalg.norm(query)) * (1 + 1e-9)
         slack = 1e-6 * (1 + length)
+        exact = self.largest * np.abs(query).max(initial=0) < 2**53
         top: list[tuple[int, int]] = []  # (score, -id), the worst first
         least = lambda: max(floor, top[0][0] if len(top) == k else -np.inf) - slack
         at_root = float(self.root.centre @ query)
@@ -109,14 +108,15 @@ class MTree:
                 if (bound := score + length * child.radius) >= least():
                     heapq.heappush(queue, (-bound, count, score, child))
                     count += 1
-            if node.rows is None:
+            if node.ids is None:
                 continue
             start = np.searchsorted(node.distances, (least() - at_centre) / length) if length and np.isfinite(least()) else 0
-            rows = node.rows[start:]
-            scores = self._scores(rows, query)
-            if len(top) == k:
-                rows, scores = rows[scores >= top[0][0]], scores[scores >= top[0][0]]
-            for score, entry in zip(scores.tolist(), self.ids[rows].tolist()):
+            near = node.vectors[start:]
+            scores = near @ query if exact else self._long_scores(near, query)
+            # The best k + 1 of the leaf and their ties can enter; one may be the query's own entry.
+            bar = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+            good = np.flatnonzero(scores >= max(bar, top[0][0] if len(top) == k else -np.inf))
+            for score, entry in zip(map(int, scores[good]), node.ids[start:][good].tolist()):
                 if entry != own:
                     (heapq.heappush if len(top) < k else heapq.heappushpop)(top, (score, -entry))
         return [(score, -entry) for score, entry in sorted(top, reverse=True)]
