@@ -42,8 +42,9 @@ def features_of(word: str) -> list[int]:
     return [zlib.crc32(f"{n}{word[:n]}".encode()) for n in _PREFIXES if len(word) > n] + [zlib.crc32(word.encode())]
 
 
-def _features(words: set[str]) -> list[int]:
-    return sorted({f for word in words for f in features_of(word)})
+def _features(words: set[str]) -> bytes:
+    """Sorted distinct features, four bytes each."""
+    return np.array(sorted({f for word in words for f in features_of(word)}), dtype=np.uint32).tobytes()
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def _examples(labelled: DataFrame, text: str, label: str, terms: list[list[str]]
     """Features of each text, and of its swapped form where it names an identity."""
     swap = {term: line[(i + 1) % len(line)] for line in terms for i, term in enumerate(line)}
 
-    @pandas_udf("own array<long>, swapped array<long>")
+    @pandas_udf("own binary, swapped binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             words = [{*_WORD.findall((t or "").lower())} for t in texts]
@@ -85,11 +86,10 @@ class _Presence:
     """Which texts hold which of the chosen features."""
 
     def __init__(self, lists: list[np.ndarray], chosen: np.ndarray):
-        rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        flat = np.concatenate([*lists, np.array([], dtype=np.int64)]).astype(np.int64)
-        at = np.minimum(np.searchsorted(chosen, flat), max(len(chosen) - 1, 0))
-        hit = chosen[at] == flat if len(chosen) else np.zeros(len(flat), dtype=bool)
-        self.rows, self.columns, self.shape = rows[hit], at[hit], (len(lists), len(chosen))
+        held = [np.flatnonzero(np.isin(chosen, own, assume_unique=True)) for own in lists]
+        self.rows = np.repeat(np.arange(len(lists)), [len(h) for h in held])
+        self.columns = np.concatenate([*held, np.array([], dtype=np.int64)])
+        self.shape = len(lists), len(chosen)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.shape[0])
@@ -100,9 +100,10 @@ class _Presence:
 
 def _choose(own: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
     """The features whose share of toxic texts differs most from the rest's."""
-    ids, at = np.unique(np.concatenate([*own, np.array([], dtype=np.int64)]), return_inverse=True)
-    toxic = np.repeat(labels, [len(x) for x in own])
-    all_, bad = np.bincount(at, minlength=len(ids)), np.bincount(at, toxic, len(ids))
+    ids, all_ = np.unique(np.concatenate(own), return_counts=True)
+    bad_ids, counts = np.unique(np.concatenate([x for x, y in zip(own, labels) if y]), return_counts=True)
+    bad = np.zeros(len(ids))
+    bad[np.searchsorted(ids, bad_ids)] = counts
     rate = labels.mean()
     surprise = np.abs(bad - all_ * rate) / np.sqrt(all_ * rate * (1 - rate) + 1)
     return np.sort(ids[np.argsort(-surprise, kind="stable")[:most]])
@@ -121,12 +122,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", terms: li
     if len(labels) == 0 or labels.min() == labels.max():
         rate = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
         return ToxicityModel(float(np.log(rate / (1 - rate))), {})
-    own = [np.asarray(x, dtype=np.int64) for x in data["own"]]
+    own = [np.frombuffer(x, dtype=np.uint32) for x in data["own"]]
     swaps = data["swapped"].notna().to_numpy()
     chosen = _choose(own, labels, max_features)
     x = _Presence(own, chosen)
     before = _Presence([f for f, s in zip(own, swaps) if s], chosen)
-    after = _Presence([np.asarray(f, dtype=np.int64) for f in data["swapped"][swaps]], chosen)
+    after = _Presence([np.frombuffer(f, dtype=np.uint32) for f in data["swapped"][swaps]], chosen)
 
     n, m = len(labels), max(int(swaps.sum()), 1)
     change = lambda w: before.dot(w) - after.dot(w)
