@@ -58,10 +58,10 @@ _FEW_IDS = 1_000_000
 
 _random = np.random.default_rng(20)
 _PLACE = _random.integers(0, 2**63, _WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTOR = _random.integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SALT = _random.integers(0, 2**63, _HASHES, dtype=np.uint64)
-_BIT_FACTOR = _random.integers(0, 2**63, _BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BIT_SALT = _random.integers(0, 2**63, _BITS, dtype=np.uint64)
+# Minimum hashes work on the upper half of a shingle's hash: numpy multiplies and
+# compares twice as many numbers of 32 bits at once, or more.
+_FACTOR = _random.integers(0, 2**31, _HASHES + _BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SALT = _random.integers(0, 2**32, _HASHES + _BITS, dtype=np.uint32)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -80,17 +80,20 @@ def shingles(text: str | None) -> np.ndarray:
     total = np.full(size, width, dtype=np.uint64)
     for i in range(width):
         total += hashes[i:i + size] * _PLACE[i]
-    return np.unique(_mix(total))
+    total = np.sort(_mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """Minimum hashes, one row per non-empty set."""
-    flat = np.concatenate(sets)
+def _minima(sets: list[np.ndarray], which: range) -> np.ndarray:
+    """The minimum hashes numbered ``which``, one row per non-empty set."""
+    flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    out = np.empty((len(sets), _HASHES), dtype=np.uint64)
-    for k in range(_HASHES):
-        mixed = (flat ^ _SALT[k]) * _FACTOR[k]
-        out[:, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
+    out = np.empty((len(sets), len(which)), dtype=np.uint64)
+    mixed = np.empty_like(flat)
+    for column, k in enumerate(which):
+        np.bitwise_xor(flat, _SALT[k], out=mixed)
+        np.multiply(mixed, _FACTOR[k], out=mixed)
+        out[:, column] = np.minimum.reduceat(mixed, starts)
     return out
 
 
@@ -123,7 +126,7 @@ def _index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         full = [i for i, s in enumerate(sets) if len(s)]
         for part in (full[i:i + 200] for i in range(0, len(full), 200)):
             own = [sets[i] for i in part]
-            signatures = _signatures(own)
+            signatures = _minima(own, range(_HASHES))
             out.loc[part, "set1"] = [int(s.sum(dtype=np.uint64).view(np.int64)) for s in own]
             out.loc[part, "set2"] = [int(_mix(s).sum(dtype=np.uint64).view(np.int64)) for s in own]
             for i, keys, packed in zip(part, _keys(signatures), _packed(signatures)):
@@ -140,12 +143,9 @@ def _sketches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """One bit of each of ``_BITS`` minimum hashes, 64 to a long."""
     for texts in batches:
         out = []
-        for own in map(shingles, texts):
-            bits = np.empty(_BITS, dtype=bool)
-            for i in range(0, _BITS, 64):
-                mixed = (own ^ _BIT_SALT[i:i + 64, None]) * _BIT_FACTOR[i:i + 64, None]
-                bits[i:i + 64] = _mix((mixed ^ (mixed >> np.uint64(32))).min(axis=1)) >> np.uint64(63)
-            out.append(np.packbits(bits).view(np.int64))
+        for part in (texts[i:i + 100] for i in range(0, len(texts), 100)):
+            bits = _mix(_minima([shingles(t) for t in part], range(_HASHES, _HASHES + _BITS))) >> np.uint64(63)
+            out += [*np.packbits(bits.astype(bool), axis=1).view(np.int64)]
         yield pd.Series(out)
 
 
