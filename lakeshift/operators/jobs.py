@@ -19,6 +19,8 @@ JOB_KEY = ["workspace_id", "job_id"]
 # Read-only top-level keys of a job's settings that the create call rejects.
 READ_ONLY_JOB_KEYS = ("job_id", "created_time", "creator_user_name", "run_as_user_name", "run_as",
                       "effective_budget_policy_id", "budget_policy_id", "deployment", "edit_mode")
+# Top-level keys of a listed cluster that the create call does not take.
+READ_ONLY_CLUSTER_KEYS = ("cluster_id", "state", "creator_user_name")
 # Task keys that bind a task to source compute or to run conditions.
 TASK_BINDING_KEYS = ("existing_cluster_id", "run_if")
 # Key removed from every depends_on entry of a task.
@@ -187,7 +189,8 @@ def job_name_collisions(jobs: DataFrame) -> DataFrame:
 
 def cluster_lists(documents: DataFrame) -> DataFrame:
     """Clusters of each workspace side's latest cluster listing:
-    (workspace_id, side, position, cluster_id, cluster_name)."""
+    (workspace_id, side, position, cluster_id, cluster_name, definition), the last
+    without the keys that only describe the running cluster."""
     latest = (documents.filter(F.col("kind") == "cluster_list")
               .groupBy("workspace_id", "side")
               .agg(F.max_by("body", F.struct("fetched_at", "doc_id")).alias("body")))
@@ -195,7 +198,24 @@ def cluster_lists(documents: DataFrame) -> DataFrame:
     return (latest.select("workspace_id", "side", F.posexplode(clusters).alias("position", "c"))
             .select("workspace_id", "side", "position",
                     J.as_string(F.col("c"), "$.cluster_id").alias("cluster_id"),
-                    J.as_string(F.col("c"), "$.cluster_name").alias("cluster_name")))
+                    J.as_string(F.col("c"), "$.cluster_name").alias("cluster_name"),
+                    J.to_text(without_keys(J.as_object(F.col("c")), READ_ONLY_CLUSTER_KEYS)).alias("definition")))
+
+
+def migrate_clusters(documents: DataFrame) -> DataFrame:
+    """Each source cluster with its definition and ``status``: whether the target has
+    no cluster of its name (missing), one (exists) or several (ambiguous)."""
+    clusters = (cluster_lists(documents).filter(F.col("cluster_id") != "")
+                .groupBy("workspace_id", "side", "cluster_id")
+                .agg(F.min_by(F.struct("cluster_name", "definition"), "position").alias("c"))
+                .select("workspace_id", "side", "cluster_id", "c.*"))
+    named = (clusters.filter((F.col("side") == "target") & F.col("cluster_name").isNotNull())
+             .groupBy("workspace_id", "cluster_name")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("cluster_id").alias("target_id")))
+    return (clusters.filter(F.col("side") == "source").join(named, ["workspace_id", "cluster_name"], "left")
+            .select("workspace_id", "cluster_id", "cluster_name", "definition",
+                    F.when(F.col("n") == 1, "exists").when(F.col("n") > 1, "ambiguous").otherwise("missing").alias("status"),
+                    F.when(F.col("n") == 1, F.col("target_id")).alias("target_cluster_id")))
 
 
 def remap_cluster_ids(exports: DataFrame, documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.operators import approx, job_graph, quality, sync
-from lakeshift.session import run_dir
+from lakeshift.session import run_dir, saved
 from lakeshift.sources.tables import read_table
 
 
@@ -22,8 +22,8 @@ def approx_heavy_prefixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_digest_audit(spark: SparkSession, root: str) -> DataFrame:
-    return approx.sampled_digest_audit(sync.reconcile_blob_contents(
-        read_table(spark, root, "blob_listing"), read_table(spark, root, "sync_pairs")))
+    return approx.sampled_digest_audit(saved(sync.reconcile_blob_contents(
+        read_table(spark, root, "blob_listing"), read_table(spark, root, "sync_pairs")), "sampled_digest_audit"))
 
 
 def quarantine_malformed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ JOBS = {
     "read_secret_values": metadata_jobs.read_secret_values,
     "sanitize_job_documents": metadata_jobs.sanitize_job_documents,
     "sanitize_job_tasks": metadata_jobs.sanitize_job_tasks,
+    "migrate_clusters": metadata_jobs.migrate_clusters,
     "remap_cluster_ids": metadata_jobs.remap_cluster_ids,
     "jobs_with_unmapped_clusters": metadata_jobs.jobs_with_unmapped_clusters,
     "migrate_jobs": metadata_jobs.migrate_jobs,
@@ -86,6 +87,7 @@ JOBS = {
 JSON_COLUMNS: dict[str, tuple[str, ...]] = {
     "sanitize_job_documents": ("doc",),
     "sanitize_job_tasks": ("task",),
+    "migrate_clusters": ("definition",),
     "lake_accounts": ("cors", "network_rules"),
     "access_connectors": ("identity",),
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.operators import ledger
-from lakeshift.session import run_dir
+from lakeshift.session import run_dir, saved
 from lakeshift.sources.tables import read_table
 
 
@@ -45,6 +45,6 @@ def copy_wave_plan(spark: SparkSession, root: str) -> DataFrame:
     """Remaining copies split into waves of at most 64 GiB per target account,
     written partitioned by wave and read back."""
     out = f"{run_dir(spark, 'copy_wave_plan')}/waves"
-    waves = ledger.copy_waves(remaining_copies(spark, root))
-    waves.write.mode("overwrite").partitionBy("wave").parquet(out)
+    waves = ledger.copy_waves(saved(remaining_copies(spark, root), "copy_wave_plan"))
+    waves.repartition("wave", "target_account").write.mode("overwrite").partitionBy("wave").parquet(out)
     return spark.read.parquet(out).select("target_account", "container", "path", "size_bytes", "wave")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import json as J
 from lakeshift.operators import jobs, secrets
-from lakeshift.session import run_dir
+from lakeshift.session import run_dir, saved
 from lakeshift.sources import listings, mapping_file
 from lakeshift.sources.tables import read_table
 
@@ -18,6 +18,14 @@ log = logging.getLogger(__name__)
 RUN_EPOCH = 1782842400
 
 
+def write_documents(docs: DataFrame, path: str) -> None:
+    """Write each ``doc`` as a line of JSON under its workspace's folder, in up to
+    16 files, so that a large workspace isn't written by one task."""
+    (docs.filter("doc is not null").select("workspace_id", "doc")
+     .repartition("workspace_id", F.pmod(F.xxhash64("doc"), F.lit(16)))
+     .write.partitionBy("workspace_id").text(path))
+
+
 def read_listing_documents(spark: SparkSession, root: str) -> DataFrame:
     """Listing responses as one row per element; documents that yield no
     element are counted per kind and logged."""
@@ -33,11 +41,10 @@ def read_secret_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sanitize_job_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned latest job settings, written as JSON Lines and read back."""
-    out = f"{run_dir(spark, 'sanitize_job_documents')}/documents"
-    docs = jobs.sanitize_job_documents(read_table(spark, root, "job_exports"))
-    docs.write.mode("overwrite").json(out, ignoreNullFields=False)
-    return spark.read.schema("workspace_id bigint, job_id bigint, doc string, n_removed int").json(out)
+    """Cleaned latest job settings, also written as JSON Lines per workspace."""
+    docs = saved(jobs.sanitize_job_documents(read_table(spark, root, "job_exports")), "sanitize_job_documents")
+    write_documents(docs, f"{run_dir(spark, 'sanitize_job_documents')}/documents")
+    return docs
 
 
 def sanitize_job_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +56,15 @@ def remap_cluster_ids(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "api_documents"))
 
 
+def migrate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every source cluster with its definition for re-creation and what the target
+    has under its name. Definitions of missing clusters are written as JSON Lines."""
+    clusters = saved(jobs.migrate_clusters(read_table(spark, root, "api_documents")), "migrate_clusters")
+    write_documents(clusters.filter("status = 'missing'").withColumnRenamed("definition", "doc"),
+                    f"{run_dir(spark, 'migrate_clusters')}/requests")
+    return clusters
+
+
 def jobs_with_unmapped_clusters(spark: SparkSession, root: str) -> DataFrame:
     return jobs.jobs_with_unmapped_clusters(remap_cluster_ids(spark, root))
 
@@ -77,11 +93,8 @@ def migrate_jobs(spark: SparkSession, root: str) -> DataFrame:
     as JSON Lines and the old,new,name mapping file per workspace, then returns
     the mapping read back with each job's task count and behaviour flag."""
     folder = run_dir(spark, "migrate_jobs")
-    jobs_df = migrated_jobs(spark, root)
-    jobs_df.select("workspace_id", "old_job_id", "doc").write.mode("overwrite").json(f"{folder}/requests")
-    summary_out = f"{folder}/jobs"
-    jobs_df.drop("doc").write.mode("overwrite").parquet(summary_out)
-    summary = spark.read.parquet(summary_out)
+    summary = saved(migrated_jobs(spark, root), "migrate_jobs")
+    write_documents(summary, f"{folder}/requests")
     mapping_file.write_mapping(summary.select(*MAPPING_COLUMNS), f"{folder}/mapping")
     back = mapping_file.read_mapping(spark, f"{folder}/mapping")
     return (back.join(summary.select("workspace_id", "old_job_id", "n_tasks", "behaviour_changed"),

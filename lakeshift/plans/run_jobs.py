@@ -67,7 +67,7 @@ def workspace_migration_run(spark: SparkSession, root: str) -> DataFrame:
     jobs = metadata_jobs.migrated_jobs(spark, root)
     jobs.write.mode("overwrite").parquet(f"{folder}/jobs")
     jobs = spark.read.parquet(f"{folder}/jobs")
-    jobs.select("workspace_id", "old_job_id", "doc").write.mode("overwrite").json(f"{folder}/job_requests")
+    metadata_jobs.write_documents(jobs, f"{folder}/job_requests")
     mapping_file.write_mapping(jobs.select(*metadata_jobs.MAPPING_COLUMNS), f"{folder}/job_mapping")
     listing = read_table(spark, root, "blob_listing")
     pairs = read_table(spark, root, "sync_pairs")
@@ -79,7 +79,7 @@ def workspace_migration_run(spark: SparkSession, root: str) -> DataFrame:
     notebooks = spark.read.parquet(f"{folder}/notebooks")
     storage = sync.reconcile_blob_contents(listing, pairs)
     storage.write.mode("overwrite").parquet(f"{folder}/storage_check")
-    workspace.validate_migration(notebooks, jobs, spark.read.parquet(f"{folder}/storage_check")).write.mode(
+    workspace.validate_migration(notebooks, jobs, spark.read.parquet(f"{folder}/storage_check"), sync.current_pairs(pairs)).write.mode(
         "overwrite").parquet(f"{folder}/validation")
     report = workspace.migration_report(
         notebooks, secrets.migrate_secret_scopes(docs), jobs, workspace_jobs.ledger_containers(spark, root),

@@ -1,12 +1,13 @@
 """Rows made up for single rules of the jobs."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.functions import json as J
-from lakeshift.operators import ledger, manifest, secrets, storage, sync
+from lakeshift.operators import jobs, ledger, manifest, secrets, storage, sync, workspace
 from lakeshift.sources.tables import SCHEMAS
 
 _T = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -62,3 +63,29 @@ def test_manifest_keeps_numeric_account_names(spark, scratch):
     listing = spark.createDataFrame([_object("007", "x", "source")], SCHEMAS["blob_listing"])
     manifest.write_manifest(manifest.scan_manifest(listing), f"{scratch}/m")
     assert manifest.read_manifest(spark, f"{scratch}/m").first().account == "007"
+
+
+def test_clusters_are_cleaned_and_looked_up_by_name(spark):
+    source = {"clusters": [
+        {"cluster_id": "a", "cluster_name": "one", "state": "RUNNING", "creator_user_name": "u", "size": {"state": None}},
+        {"cluster_id": "b", "cluster_name": "two"}, {"cluster_id": "c", "cluster_name": "One"},
+        {"cluster_id": "d"}, {"cluster_id": "a", "cluster_name": "repeat"}, {"cluster_id": ""}, 5]}
+    target = {"clusters": [{"cluster_id": "x", "cluster_name": "one"}, {"cluster_id": "y", "cluster_name": "two"},
+                           {"cluster_id": "z", "cluster_name": "two"}]}
+    docs = spark.createDataFrame([(i, 1, side, "cluster_list", None, 1, _T, json.dumps(body))
+                                  for i, (side, body) in enumerate([("source", source), ("target", target)])], SCHEMAS["api_documents"])
+    rows = {r.cluster_id: r for r in jobs.migrate_clusters(docs).collect()}
+    assert {k: (r.status, r.target_cluster_id) for k, r in rows.items()} == {
+        "a": ("exists", "x"), "b": ("ambiguous", None), "c": ("missing", None), "d": ("missing", None)}
+    assert json.loads(rows["a"].definition) == {"cluster_name": "one", "size": {"state": None}}
+
+
+def test_empty_workspaces_and_accounts_are_checked(spark):
+    objects = spark.createDataFrame([(1, "source", "/d", "DIRECTORY", None, None)],
+                                    "workspace_id long, side string, path string, object_type string, size_bytes long, content_sha256 string")
+    notebooks = workspace.notebook_check(objects)
+    no_jobs = spark.createDataFrame([], "workspace_id long, new_job_id long")
+    no_files = spark.createDataFrame([], "workspace_id long, status string")
+    pairs = spark.createDataFrame([(2,)], "workspace_id long")
+    got = {tuple(r) for r in workspace.validate_migration(notebooks, no_jobs, no_files, pairs).collect()}
+    assert got == {(1, "notebooks", 0, 0, "PASS"), (2, "storage", 0, 0, "PASS")}
