@@ -99,6 +99,20 @@ def test_smallest_capacity(sizes, shards, largest):
     assert max(sum(sizes[a:b]) for a, b in zip(edges, edges[1:])) == largest and len(edges) <= shards + 1
 
 
+def test_shards_stay_even_beside_a_large_group(spark):
+    rows = [(i, "same text " * 30 if i % 3 == 0 else f"{i:06d}" * 50) for i in range(900)]
+    sizes = {r.shard: r.bytes for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=12)
+             .groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
+    largest, *others = sorted(sizes.values(), reverse=True)
+    assert sorted(sizes) == list(range(12)) and largest == 300 * 308 and max(others) < 1.05 * min(others)
+
+
+@pytest.mark.parametrize("sizes, shards, wanted", [([1] * 10, 4, [2, 2, 3, 3]), ([5] * 6, 4, [5, 5, 10, 10]), ([5, 5], 4, [5, 5]), ([7], 1, [7])])
+def test_no_shard_stays_empty(sizes, shards, wanted):
+    edges = [0, *sharding.cut_evenly(sizes, shards), len(sizes)]
+    assert sorted(sum(sizes[a:b]) for a, b in zip(edges, edges[1:])) == wanted
+
+
 def test_mix(docs):
     plan = mixing.plan_mix(docs).collect()
     for source in {r.source for r in plan}:
