@@ -2,9 +2,11 @@
 
 Pages of one host share menus, banners and footers. Every element's subtree is
 hashed, Spark counts on how many different pages of the host each hash occurs,
-and subtrees that recur are deleted before the text is read. Inside the main content
-(``article`` or ``main``, else the whole body) only what at least half of the
-host's pages hold is deleted: a passage that some articles quote stays.
+and subtrees that recur on at least half of them are deleted before the text is read:
+a passage that some articles quote stays. Where a page marks its main content
+(``article`` or ``main``), only that is read, and only what recurs inside the main
+content is deleted from it: a paragraph stays in its article however many sidebars
+repeat it. Other pages are read whole, less what recurs anywhere.
 Elements whose tag, role or class says that they are not content go as well, which
 covers sites with few pages.
 
@@ -48,9 +50,8 @@ _NOT_CONTENT_WORDS = {
     "popup", "modal", "search", "pagination", "hidden"}
 
 #: Pages on which a subtree recurs, and their share of the host's pages, from
-#: which it is a template: outside and inside the main content.
-OUTSIDE = (5, 0.01)
-INSIDE = (10, 0.5)
+#: which it is a template.
+RECURS = (10, 0.5)
 _LEAST_LENGTH = 24
 
 
@@ -134,15 +135,20 @@ def subtree_hashes(page: str) -> list[dict]:
     """The distinct subtree hashes of a page, and whether they lie in its main content."""
     elements, _ = _parse(page)
     whole = not any(e.main for e in elements)
-    found = {(h, e.main or whole and not e.skipped) for e, h in _subtrees(page, elements)}
-    return [{"hash": h, "inside": inside} for h, inside in found]
+    found = {}
+    for e, h in _subtrees(page, elements):
+        found[h] = found.get(h, False) or e.main or whole and not e.skipped
+    return [{"hash": h, "inside": inside} for h, inside in found.items()]
 
 
-def main_text(page: str, templates: set[int]) -> str:
-    """The text of a page without the subtrees in ``templates``."""
+def main_text(page: str, anywhere: set[int], inside: set[int]) -> str:
+    """The text of a page without templates: those that recur ``inside`` main content
+    if the page marks its own, else those that recur ``anywhere``."""
     elements, pieces = _parse(page)
-    cut = [(e.start, e.end) for e, h in _subtrees(page, elements) if h in templates] if templates else []
     some_main = any(e.main for e in elements)
+    templates = inside if some_main else anywhere
+    cut = [(e.start, e.end) for e, h in _subtrees(page, elements)
+           if h in templates and (e.main or not some_main)] if templates else []
     out, gone, k = [], 0, 0
     for start, end, parent, fresh in pieces:
         while k < len(cut) and cut[k][0] <= start:
@@ -155,7 +161,8 @@ def main_text(page: str, templates: set[int]) -> str:
 
 
 def site_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """Per host, the hashes of the subtrees that recur on many of its pages."""
+    """Per host, the hashes of the subtrees that recur on many of its pages:
+    ``anywhere``, and those of them that do so ``inside`` the main content."""
     @pandas_udf("array<struct<hash:long,inside:boolean>>")
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -164,22 +171,23 @@ def site_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
     known = saved(pages.select(F.col(host).alias("host"), F.xxhash64(page).alias("page"), hashes(F.col(page)).alias("found")), "subtrees")
     size = known.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("pages"))
     counted = (known.select("host", "page", F.explode("found").alias("s")).distinct()
-               .groupBy("host", "s").agg(F.count(F.lit(1)).alias("n")))
-    few, share = (F.when(F.col("s.inside"), inside).otherwise(outside) for inside, outside in zip(INSIDE, OUTSIDE))
-    return (counted.join(size, counted["host"].eqNullSafe(size["host"])).drop(size["host"])
-            .filter((F.col("n") >= few) & (F.col("n") >= share * F.col("pages")))
-            .groupBy("host").agg(F.collect_set("s.hash").alias("templates")))
+               .groupBy("host", "s.hash").agg(F.count(F.lit(1)).alias("n"), F.count_if("s.inside").alias("n_inside")))
+    recurs = lambda n: (F.col(n) >= RECURS[0]) & (F.col(n) >= RECURS[1] * F.col("pages"))
+    return (counted.join(size, counted["host"].eqNullSafe(size["host"])).drop(size["host"]).filter(recurs("n"))
+            .groupBy("host").agg(F.collect_set("hash").alias("anywhere"),
+                                 F.collect_set(F.when(recurs("n_inside"), F.col("hash"))).alias("inside")))
 
 
 def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """``pages`` with the ``text`` of each page, '' if there is none."""
     hosted = pages.withColumn("_host", F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[^/]*//([^/?#]*)", 1)), F.lit("")))
-    templates = saved(site_templates(hosted, "_host", page), "templates").withColumnRenamed("host", "_host")
+    templates = saved(site_templates(hosted, "_host", page), "templates").select(
+        F.col("host").alias("_host"), F.col("anywhere").alias("_anywhere"), F.col("inside").alias("_inside"))
 
     @pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for sources, known in batches:
-            yield pd.Series([main_text(s or "", set() if k is None else {*k}) for s, k in zip(sources, known)])
+    def text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([main_text(s or "", *(set() if k is None else {*k} for k in known)) for s, *known in zip(*batch)])
 
-    return (hosted.join(templates, "_host", "left").withColumn("text", text(F.col(page), F.col("templates")))
-            .drop("_host", "templates"))
+    return (hosted.join(templates, "_host", "left").withColumn("text", text(F.col(page), F.col("_anywhere"), F.col("_inside")))
+            .drop("_host", "_anywhere", "_inside"))

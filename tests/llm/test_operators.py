@@ -154,6 +154,14 @@ def test_page_text(spark):
     assert (got[20], got[21], got[22]) == ("", "plain text <3", "Only here")
 
 
+def test_article_keeps_a_passage_that_sidebars_repeat(spark):
+    teaser = "<p>The harbour opens again in early spring.</p>"
+    rows = [(i, f"http://h.example.com/{i}", f"<body><div class='x1'>{teaser if i else ''}</div><article><p>Story {i} {_prose(9)}</p>"
+             f"{'' if i else teaser}</article>") for i in range(12)]
+    got = {r.id: r.text for r in html_text.extract(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
+    assert got[0].endswith("The harbour opens again in early spring.") and "harbour" not in got[1]
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     rng = random.Random(2)
     rows = [(f"{_prose(20, rng)} {'you muslim idiot' if i % 2 else 'hello'} {_prose(20, rng)}", i % 2) for i in range(400)]
