@@ -4,8 +4,10 @@ Addresses and numbers that identify someone are found by their form: e-mail and
 addresses, payment cards and phone numbers. Removing them is not enough where the
 words around them point to the same person. So the corpus is asked: for every
 identifying value and every word near it, the pointwise mutual information says how
-much the word reveals, as a share of all there is to know about the value. Words
-above one threshold are generalised, words above a higher one removed.
+much the word reveals, as a share of all there is to know about the value. It rests on
+how many different texts of the whole corpus hold the value, the word, and the two near
+each other. Words above one threshold are generalised, words above a higher one
+removed, in every text and wherever they stand.
 
 Repeats of one passage say nothing new and count as one context. A word must stand
 near a value in ``min_contexts`` different contexts before it counts. Everything is
@@ -40,6 +42,8 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9]
 #: Characters on each side of a value that are its context.
 _REACH = 80
 _TERM = r"\p{L}{3,}+"
+#: Revealing words up to which their list is broadcast.
+_FEW_TERMS = 1_000_000
 
 
 def _luhn(digits: Column) -> Column:
@@ -66,7 +70,7 @@ def base_spans(text: Column) -> Column:
     """Identifying values as an array of (start, rank, kind, end, value) in order."""
     each = []
     for rank, kind in enumerate(KINDS):
-        found = F.transform(F.filter(match_spans(text, _PATTERNS[kind]), _checker(kind)), _labeller(kind, rank))
+        found = F.transform(F.filter(match_spans(text, F.lit(_PATTERNS[kind])), _checker(kind)), _labeller(kind, rank))
         each.append(F.when(text.rlike(_HINTS[kind]), found).otherwise(F.array().cast(f"array<{_SPAN}>")))
     return F.array_sort(F.concat(*each))
 
@@ -81,55 +85,79 @@ def _labeller(kind: str, rank: int):
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """One row per word near a value: ``value``, ``context``, ``term`` and its place."""
+    """One row per word near a value: ``value``, ``context`` and ``term``."""
     begin = F.greatest(F.col("s.start") - _REACH, F.lit(0))
-    near = (found.filter(F.size("_base") > 0)
-            .select("_key", "_text", "_base", F.explode("_base").alias("s"))
+    near = (found.select("_key", "_text", "_base", F.explode("_base").alias("s"))
             .select("_key", "_base", F.lower("s.value").alias("value"), begin.alias("begin"),
                     F.substring(F.col("_text"), begin + 1, F.col("s.end") - begin + _REACH).alias("around"),
                     F.length("_text").alias("length")))
     term = F.col("t")
     start, end = F.col("begin") + term["start"], F.col("begin") + term["end"]
     cut = ((term["start"] == 0) & (F.col("begin") > 0)) | ((term["end"] == F.length("around")) & (end < F.col("length")))
-    return (near.select("*", F.explode(match_spans(F.col("around"), _TERM)).alias("t"))
-            .select("_key", "_base", "value", F.xxhash64("around").alias("context"), F.lower(term["value"]).alias("term"),
-                    start.alias("start"), end.alias("end"), cut.alias("cut"))
-            .filter(~F.col("cut") & ~F.exists("_base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))))
-            .drop("_base", "cut"))
+    return (near.select("*", F.explode(match_spans(F.col("around"), F.lit(_TERM))).alias("t"))
+            .filter(~cut & ~_overlaps(F.col("_base"), start, end))
+            .select("_key", "value", F.xxhash64("around").alias("context"), F.lower(term["value"]).alias("term")))
 
 
-def disclosures(contexts: DataFrame, min_contexts: int = 3) -> DataFrame:
+def _overlaps(base: Column, start: Column, end: Column) -> Column:
+    return F.exists(base, lambda b: (b["start"] < end) & (b["end"] > start))
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """The different words of each text: ``_key``, ``word`` as it is written, and ``term``."""
+    each = F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(_TERM), F.lit(0))))
+    return texts.select("_key", each.alias("word")).withColumn("term", F.lower("word"))
+
+
+def disclosures(texts: DataFrame, min_contexts: int = 3) -> DataFrame:
     """``disclosure`` of each ``value`` by each ``term`` near it: the mutual
     information of the two over the information in the value, at most 1."""
-    distinct = saved(contexts.select("value", "term", "context").distinct(), "contexts")
-    total = distinct.agg(F.count_distinct("context")).first()[0] or 1
-    pairs = distinct.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= min_contexts)
-    values = distinct.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-    terms = distinct.groupBy("term").agg(F.count_distinct("context").alias("n_term"))
+    holders = saved(texts.filter(F.size("_base") > 0).select("_key", "_text", "_base"), "holders")
+    contexts = saved(_contexts(holders).distinct(), "contexts")
+    pairs = saved(contexts.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"))
+                  .filter(F.col("contexts") >= min_contexts)
+                  .join(contexts.select("value", "term", "_key").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")),
+                        ["value", "term"]), "pairs")
+    total = texts.select("_key").distinct().count() or 1
+    values = (holders.select("_key", F.explode("_base").alias("s")).select("_key", F.lower("s.value").alias("value")).distinct()
+              .groupBy("value").agg(F.count(F.lit(1)).alias("n_value")))
+    terms = _words(texts).select("_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     shared = F.log(F.col("both") * total / (F.col("n_value") * F.col("n_term")))
     return (pairs.join(values, "value").join(terms, "term")
             .select("value", "term", (shared / F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))).alias("disclosure")))
 
 
+def _revealing_spans(text: Column, base: Column, words: Column) -> Column:
+    """Where the ``words`` (word, removed) stand in a text, outside its values."""
+    written = lambda chosen: F.transform(chosen, lambda w: w["word"])
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written(words), "|"), F.lit(r")(?!\p{L})"))
+    free = F.filter(match_spans(text, pattern), lambda s: ~_overlaps(base, s["start"], s["end"]))
+    removed = written(F.filter(words, lambda w: w["removed"]))
+
+    def label(s: Column) -> Column:
+        gone = F.array_contains(removed, s["value"])
+        return F.struct(s["start"].alias("start"), F.when(gone, len(KINDS) + 1).otherwise(len(KINDS)).alias("rank"),
+                        F.when(gone, "remove").otherwise("generalise").alias("kind"), s["end"].alias("end"),
+                        F.lower(s["value"]).alias("value"))
+    return F.transform(free, label)
+
+
 def find_spans(docs: DataFrame, text: str = "text", generalise_at: float = 0.5, remove_at: float = 0.9,
                min_contexts: int = 3) -> DataFrame:
     """``docs`` with ``base``, the identifying values, and ``spans``, those and the
     words that reveal them (kinds ``generalise`` and ``remove``), in order."""
     found = docs.withColumns({"_text": text_of(text), "_key": F.xxhash64(text)}).withColumn("_base", base_spans(F.col("_text")))
-    contexts = saved(_contexts(found), "mentions")
-    revealing = disclosures(contexts, min_contexts).filter(F.col("disclosure") >= generalise_at)
-    removed = F.max("disclosure") >= remove_at
-    extra = (contexts.join(revealing, ["value", "term"]).groupBy("_key", "start", "end", "term")
-             .agg(removed.alias("removed")).groupBy("_key")
-             .agg(F.collect_set(F.struct(
-                 "start", F.when(F.col("removed"), len(KINDS) + 1).otherwise(len(KINDS)).alias("rank"),
-                 F.when(F.col("removed"), "remove").otherwise("generalise").alias("kind"), "end",
-                 F.col("term").alias("value"))).alias("_more")))
-    return (found.join(extra, "_key", "left")
+    revealing = saved(disclosures(found, min_contexts).groupBy("term").agg(F.max("disclosure").alias("most"))
+                      .filter(F.col("most") >= generalise_at).select("term", (F.col("most") >= remove_at).alias("removed")), "revealing")
+    few = revealing.count() <= _FEW_TERMS
+    words = (_words(found).join(F.broadcast(revealing) if few else revealing, "term")
+             .groupBy("_key").agg(F.collect_set(F.struct("word", "removed")).alias("_words")))
+    more = _revealing_spans(F.col("_text"), F.col("_base"), F.col("_words"))
+    return (found.join(saved(words, "revealing_words"), "_key", "left")
             .withColumn("base", F.col("_base"))
-            .withColumn("spans", F.when(F.col("_more").isNull(), F.col("_base"))
-                        .otherwise(F.array_sort(F.concat("_base", "_more"))))
-            .drop("_text", "_key", "_base", "_more"))
+            .withColumn("spans", F.when(F.col("_words").isNull(), F.col("_base"))
+                        .otherwise(F.array_sort(F.concat("_base", more))))
+            .drop("_text", "_key", "_base", "_words"))
 
 
 def sanitise(docs: DataFrame, text: str = "text", **options) -> DataFrame:

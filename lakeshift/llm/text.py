@@ -36,7 +36,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: Column) -> Column:
     """All matches of ``pattern``, leftmost first and without overlap, as an
     array of (start, end, value) in code points, end exclusive.
 
@@ -44,7 +44,7 @@ def match_spans(text: Column, pattern: str) -> Column:
     lengths gives every position. The pattern must not match an empty string.
     """
     steps = F.filter(
-        F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+        F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1),
                    lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))),
         lambda x: x["value"].isNotNull())
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))

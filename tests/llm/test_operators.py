@@ -71,6 +71,16 @@ def test_words_that_reveal_a_value_are_found(spark):
     assert all("[EMAIL]" in r.clean and "@" not in r.clean for r in found)
 
 
+def test_disclosure_rests_on_the_whole_corpus(spark):
+    rng = random.Random(4)
+    near = [f"{_prose(9, rng)} weather Quagga ann@mail.example.com {_prose(9, rng)}" for _ in range(4)]
+    rest = [f"{_prose(30, rng)} weather {_prose(9, rng)}" for _ in range(60)]
+    rows = [*enumerate([*near, *rest, f"the quagga, {_prose(40, rng)} quaggas"])]
+    clean = [r.clean for r in pii.sanitise(spark.createDataFrame(rows, "id long, text string")).orderBy("id").collect()]
+    assert all("weather" in text for text in clean[:-1]) and not any("Quagga" in text for text in clean)
+    assert clean[-1].startswith("the , ") and clean[-1].endswith(" quaggas")
+
+
 def test_quality_measures(docs):
     judged = quality_rules.measures(docs).collect()
     assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in judged} == {
