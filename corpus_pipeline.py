@@ -2,7 +2,7 @@
 
 Each stage reads what the last one wrote, so a lost executor or a stopped run costs
 one stage at most. The stages keep the columns of ``documents``; the last returns the
-tokens, in training order.
+tokens and the ``position`` of each document in training order.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document and its position in training order."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode(docs, path).select("doc_id", "source", "n_tokens", F.split("ids", " ").cast("array<int>").alias("ids"))
+    return bpe.encode(mixing.with_position(docs), path).select(
+        "position", "doc_id", "source", "n_tokens", F.split("ids", " ").cast("array<int>").alias("ids"))
 
 
 STAGES = [

@@ -14,7 +14,9 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 import plain
 
+import corpus_pipeline
 from lakeshift.llm import bpe, html_text, line_dedup, mixing, near_dedup, pii, quality_rules, sharding, topk, toxicity
+from lakeshift.session import saved
 
 _RNG = random.Random(5)
 _WORDS = ["".join(_RNG.choices("abcdefghiklmnoprstu", k=_RNG.randint(2, 9))) for _ in range(400)]
@@ -134,6 +136,21 @@ def test_mix(docs):
     assert mixing.share_out([10, 10, 10], [5, 2, 1], 45) == [20.0, 50 / 3, 25 / 3]
 
 
+def test_training_order_survives_files(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, _prose(rng.randint(1, 300), rng), "ab"[i % 2], 0) for i in range(300)],
+                                 "doc_id long, text string, source string, n_chars long")
+    order = sorted((due, r.row, r.doc_id) for r in mixing.plan_mix(docs).collect() for due in r.due)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = saved(mixing.mix(docs), "mixed")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(mixed.inputFiles()) > 1
+    tokens = corpus_pipeline.encode_texts(spark, mixed, "").select("position", "doc_id").orderBy("position").collect()
+    assert [tuple(r) for r in tokens] == [(i, doc) for i, (_, _, doc) in enumerate(order)]
+
+
 def test_tokens(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
