@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm import bpe, html_text, line_dedup, mixing, near_dedup, pii, quality_rules, sharding, topk, toxicity
+from lakeshift.llm import (bpe, exact_dedup, html_text, lexical_search, line_dedup, mixing, near_dedup, pii, quality_rules, sharding, topk,
+                           toxicity, whitening)
 from lakeshift.llm.text import read_corpus
 
 
@@ -88,3 +89,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures of each document and whether the quality rules keep it."""
     return quality_rules.judge(read_corpus(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 32 main components, one row for each component."""
+    rows = whitening.whole_numbers(read_corpus(spark, root, "embeddings"), "vec_id", "embedding")
+    placed = whitening.whiten(rows, components=32).withColumn("c", F.explode(F.arrays_zip("whitened", "explained", F.sequence(
+        F.lit(1), F.size("whitened")).alias("number"))))
+    return placed.select(F.col("id").alias("vec_id"), F.col("c.number").alias("component"), "n", F.col("distance").alias("deviation"),
+                         F.col("c.whitened").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"), k=50).select(
+        F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and the one that stays."""
+    return exact_dedup.copy_groups(read_corpus(spark, root, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
