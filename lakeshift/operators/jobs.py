@@ -243,6 +243,69 @@ def remap_cluster_ids(exports: DataFrame, documents: DataFrame) -> DataFrame:
                     F.col("new_cluster_id").isNotNull().alias("mapped")))
 
 
+def rewrite_jobs(exports: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each exported job's settings with its tasks bound to the target's clusters.
+
+    Tasks are cleaned as for :func:`sanitize_job_tasks`, but one that ran on an existing
+    cluster gets the ID of its counterpart, if there is exactly one. ``n_mapped`` and
+    ``n_unmapped`` count such tasks with and without a counterpart."""
+    found = (remap_cluster_ids(exports, documents).groupBy(*JOB_KEY)
+             .agg(F.map_from_entries(F.collect_list(F.struct("position", "new_cluster_id"))).alias("ids"),
+                  F.count_if("mapped").alias("n_mapped"), F.count_if(~F.col("mapped")).alias("n_unmapped")))
+    settings = without_keys(settings_object(F.col("body")), READ_ONLY_JOB_KEYS)
+    jobs = latest_exports(exports).select(*JOB_KEY, settings.alias("settings")).join(found, JOB_KEY, "left")
+    tasks = J.as_array(F.to_variant_object("settings"), "$.tasks")
+
+    def rebound(task: Column, position: Column) -> Column:
+        cleaned, new_id = clean_task(task)["task_variant"], F.element_at("ids", position)
+        return F.when(new_id.isNull(), cleaned).otherwise(F.to_variant_object(F.map_concat(
+            J.as_object(cleaned), F.create_map(F.lit("existing_cluster_id"), new_id.cast("variant")))))
+
+    definition = F.when(tasks.isNull(), F.col("settings")).otherwise(F.map_concat(
+        without_keys(F.col("settings"), ["tasks"]), F.create_map(F.lit("tasks"), F.to_variant_object(F.transform(tasks, rebound)))))
+    return jobs.select(*JOB_KEY, J.to_text(definition).alias("definition"),
+                       *[F.coalesce(n, F.lit(0)).cast("int").alias(n) for n in ("n_mapped", "n_unmapped")])
+
+
+def schedules(exports: DataFrame) -> DataFrame:
+    """Per exported job: whether it runs on a schedule, and its ``cron`` and ``timezone``."""
+    schedule = F.to_variant_object(J.as_object(F.to_variant_object(settings_object(F.col("body"))), "$.schedule"))
+    return latest_exports(exports).select(*JOB_KEY, schedule.isNotNull().alias("scheduled"),
+                                          J.as_string(schedule, "$.quartz_cron_expression").alias("cron"),
+                                          J.as_string(schedule, "$.timezone_id").alias("timezone"))
+
+
+def cutover_plan(migrated: DataFrame, exports: DataFrame) -> DataFrame:
+    """What happens to each migrated job's schedule when its source job is paused:
+    activate it in the target, or nothing if there is none; ``no_target`` marks
+    scheduled jobs that would stop running, as the target lacks them."""
+    action = (F.when(~F.col("scheduled"), "no_schedule").when(F.col("new_job_id").isNull(), "no_target").otherwise("activate"))
+    return (migrated.select("workspace_id", F.col("old_job_id").alias("job_id"), "new_job_id").join(schedules(exports), JOB_KEY)
+            .select("workspace_id", F.col("job_id").alias("old_job_id"), "new_job_id", "cron", "timezone", action.alias("action")))
+
+
+def _called_notebooks(exports: DataFrame) -> DataFrame:
+    """How many tasks of each job call which workspace notebook."""
+    tasks = J.as_array(F.to_variant_object(settings_object(F.col("body"))), "$.tasks")
+    return (latest_exports(exports).select(*JOB_KEY, F.explode(tasks).alias("t"))
+            .select(*JOB_KEY, J.as_string(F.col("t"), "$.notebook_task.notebook_path").alias("notebook_path"))
+            .filter(F.col("notebook_path").startswith("/"))
+            .groupBy(*JOB_KEY, "notebook_path").agg(F.count(F.lit(1)).cast("int").alias("n_tasks")))
+
+
+def check_notebooks(exports: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each notebook that a job calls, and whether the target has it (present), only
+    the source does (not_copied), or neither (missing). Jobs name notebooks without
+    the extension of their exported file."""
+    sides = (objects.filter("object_type = 'NOTEBOOK'")
+             .select("workspace_id", F.regexp_replace("path", r"(?s)\.[^./]*+\z", "").alias("notebook_path"), "side")
+             .groupBy("workspace_id", "notebook_path").agg(F.max(F.col("side") == "target").alias("in_target"),
+                                                           F.max(F.col("side") == "source").alias("in_source")))
+    status = F.when(F.col("in_target"), "present").when(F.col("in_source"), "not_copied").otherwise("missing")
+    return (_called_notebooks(exports).join(sides, ["workspace_id", "notebook_path"], "left")
+            .select(*JOB_KEY, "notebook_path", "n_tasks", status.alias("status")))
+
+
 def jobs_with_unmapped_clusters(remapped: DataFrame) -> DataFrame:
     """Per job: cluster references, unmapped ones and their distinct old IDs."""
     return (remapped.groupBy(*JOB_KEY)

@@ -1,8 +1,9 @@
 """Planning a one-way recursive sync between paired storage accounts.
 
 The plan is one full outer join of source and target objects on
-(pair, container, path), so accounts that share a target keep their own files. Pairs are tiny next to listings; adaptive
-execution turns the pair join into a broadcast once their size is measured.
+(target account, container, path), so a file of a shared target is only left over if no
+source account has it. Pairs are tiny next to listings; adaptive execution turns
+the pair join into a broadcast once their size is measured.
 The object join is keyed by path, so a hot account or container does not land
 in one task.
 """
@@ -30,25 +31,21 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def paired_sides(listing: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct source objects of paired accounts and distinct target objects of
-    their target accounts, each tagged with its pair.
+    """Distinct source objects of paired accounts, and distinct objects of their target
+    accounts with ``owners``, all pairs that share the account.
 
-    Objects are tagged with their pair first (the pair table is small) and
-    repeats are collapsed on the pair's source account, container and path, the
-    key of the join that follows, so the collapse and the join share one shuffle per side.
+    Objects are spread by the key of the join that follows before their repeats are
+    dropped, so both need one shuffle per side.
     """
     cur = current_pairs(pairs)
-    key = ["source_account", "container", "path"]
-    src = (listing.filter(F.col("side") == "source")
-           .join(cur.withColumnRenamed("source_account", "account"), "account")
-           .select("workspace_id", F.col("account").alias("source_account"), "target_account",
-                   "container", "path", "size_bytes", "mtime", "content_md5")
-           .dropDuplicates(key))
-    dst = (listing.filter(F.col("side") == "target")
-           .join(cur.withColumnRenamed("target_account", "account"), "account")
-           .select("workspace_id", "source_account", F.col("account").alias("target_account"),
-                   "container", "path", "size_bytes", "mtime", "content_md5")
-           .dropDuplicates(key))
+    key = ["target_account", "container", "path"]
+    about = [*key, "size_bytes", "mtime", "content_md5"]
+    src = (listing.filter(F.col("side") == "source").join(cur.withColumnRenamed("source_account", "account"), "account")
+           .select(F.struct("workspace_id", F.col("account").alias("source_account")).alias("owner"), *about)
+           .repartition(*key).dropDuplicates([*key, "owner"]))
+    shared = cur.groupBy("target_account").agg(F.collect_list(F.struct("workspace_id", "source_account")).alias("owners"))
+    dst = (listing.filter(F.col("side") == "target").withColumnRenamed("account", "target_account").join(shared, "target_account")
+           .select("owners", *about).repartition(*key).dropDuplicates(key))
     return src, dst
 
 
@@ -56,17 +53,17 @@ def _match(listing: DataFrame, pairs: DataFrame) -> DataFrame:
     src, dst = paired_sides(listing, pairs)
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns])
     d = dst.select(*[F.col(c).alias(f"d_{c}") for c in dst.columns])
-    cond = ((F.col("s_source_account") == F.col("d_source_account"))
+    cond = ((F.col("s_target_account") == F.col("d_target_account"))
             & (F.col("s_container") == F.col("d_container"))
             & (F.col("s_path") == F.col("d_path")))
-    j = s.join(d, cond, "full_outer")
+    in_source = F.col("s_path").isNotNull()
+    j = s.join(d, cond, "full_outer").withColumn("p", F.explode(F.when(in_source, F.array("s_owner")).otherwise(F.col("d_owners"))))
     return j.select(
-        F.coalesce("s_workspace_id", "d_workspace_id").alias("workspace_id"),
-        F.coalesce("s_source_account", "d_source_account").alias("source_account"),
+        "p.workspace_id", "p.source_account",
         F.coalesce("s_target_account", "d_target_account").alias("target_account"),
         F.coalesce("s_container", "d_container").alias("container"),
         F.coalesce("s_path", "d_path").alias("path"),
-        F.col("s_path").isNotNull().alias("in_source"),
+        in_source.alias("in_source"),
         F.col("d_path").isNotNull().alias("in_target"),
         "s_size_bytes", "d_size_bytes", "s_mtime", "d_mtime", "s_content_md5", "d_content_md5")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeshift.plans import (analysis_jobs, inventory_jobs, ledger_jobs, metadata_jobs, model_jobs, storage_jobs, stream_jobs,
+from lakeshift.plans import (analysis_jobs, content_jobs, inventory_jobs, ledger_jobs, metadata_jobs, model_jobs, storage_jobs, stream_jobs,
                              run_jobs, table_jobs, workspace_jobs)
 
 JOBS = {
@@ -17,6 +17,8 @@ JOBS = {
     "sync_backlog_by_container": storage_jobs.sync_backlog_by_container,
     "workspace_sync_volume": storage_jobs.workspace_sync_volume,
     "reconcile_blob_contents": storage_jobs.reconcile_blob_contents,
+    "sync_apply_ledger": content_jobs.sync_apply_ledger,
+    "reconcile_copied_tables": content_jobs.reconcile_copied_tables,
     "latest_copy_status": ledger_jobs.latest_copy_status,
     "copy_failure_summary": ledger_jobs.copy_failure_summary,
     "copy_throughput_hourly": ledger_jobs.copy_throughput_hourly,
@@ -30,6 +32,9 @@ JOBS = {
     "migrate_clusters": metadata_jobs.migrate_clusters,
     "remap_cluster_ids": metadata_jobs.remap_cluster_ids,
     "jobs_with_unmapped_clusters": metadata_jobs.jobs_with_unmapped_clusters,
+    "rewrite_jobs_for_target": metadata_jobs.rewrite_jobs_for_target,
+    "job_notebook_check": metadata_jobs.job_notebook_check,
+    "job_cutover_plan": metadata_jobs.job_cutover_plan,
     "migrate_jobs": metadata_jobs.migrate_jobs,
     "job_mapping_roundtrip": metadata_jobs.job_mapping_roundtrip,
     "failed_job_creates": metadata_jobs.failed_job_creates,
@@ -87,6 +92,7 @@ JOBS = {
 JSON_COLUMNS: dict[str, tuple[str, ...]] = {
     "sanitize_job_documents": ("doc",),
     "sanitize_job_tasks": ("task",),
+    "rewrite_jobs_for_target": ("definition",),
     "migrate_clusters": ("definition",),
     "lake_accounts": ("cors", "network_rules"),
     "access_connectors": ("identity",),

@@ -65,6 +65,19 @@ def migrate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters
 
 
+def rewrite_jobs_for_target(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported job bound to the target's clusters, also written as JSON Lines
+    per workspace."""
+    rewritten = saved(jobs.rewrite_jobs(read_table(spark, root, "job_exports"), read_table(spark, root, "api_documents")),
+                      "rewrite_jobs_for_target")
+    write_documents(rewritten.withColumnRenamed("definition", "doc"), f"{run_dir(spark, 'rewrite_jobs_for_target')}/definitions")
+    return rewritten
+
+
+def job_notebook_check(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.check_notebooks(read_table(spark, root, "job_exports"), read_table(spark, root, "workspace_objects"))
+
+
 def jobs_with_unmapped_clusters(spark: SparkSession, root: str) -> DataFrame:
     return jobs.jobs_with_unmapped_clusters(remap_cluster_ids(spark, root))
 
@@ -102,6 +115,11 @@ def migrate_jobs(spark: SparkSession, root: str) -> DataFrame:
             .select("workspace_id", "old_job_id", "new_job_id", "name", "n_tasks", "behaviour_changed"))
 
 
+def job_cutover_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which schedules to switch on in the target once the source jobs are paused."""
+    return jobs.cutover_plan(migrated_jobs(spark, root), read_table(spark, root, "job_exports"))
+
+
 def job_mapping_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write each workspace's mapping file and read it back."""
     out = f"{run_dir(spark, 'job_mapping')}/mapping"

@@ -20,3 +20,5 @@ SELECT coalesce(s.workspace_id, t.workspace_id) AS workspace_id,
             ELSE 'different' END AS status
 FROM s FULL OUTER JOIN t
   ON s.source_account = t.source_account AND s.container = t.container AND s.path = t.path
+WHERE s.path IS NOT NULL OR NOT EXISTS (
+    SELECT 1 FROM s o WHERE o.target_account = t.target_account AND o.container = t.container AND o.path = t.path)

@@ -45,6 +45,9 @@ SCHEMAS: dict[str, str] = {
     "blob_listing": (
         "account string, container string, path string, side string, size_bytes bigint, "
         "mtime timestamp, content_md5 string, access_tier string, listed_at timestamp"),
+    "blob_contents": (
+        "account string, container string, path string, side string, size_bytes bigint, "
+        "mtime timestamp, content binary"),
     "copy_ledger": (
         "entry_id bigint, run_id bigint, workspace_id bigint, source_account string, "
         "target_account string, container string, path string, attempt int, status string, "

@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from lakeshift.operators import approx, job_graph, jobs, ledger, storage
+from lakeshift.functions.json import is_strict_json
+from lakeshift.operators import approx, job_graph, jobs, ledger, storage, sync
 from lakeshift.sources import listings, mapping_file
 
 T0 = dt.datetime(2026, 1, 1)
@@ -152,3 +153,75 @@ def test_final_ledger_entry_order(spark):
     final = ledger.final_entries(df).collect()[0]
     assert final.entry_id == 4
     assert df.filter(F.col("attempt") == 2).count() == 3
+
+
+def test_files_of_a_shared_target_are_left_over_only_if_no_account_has_them(spark):
+    at = dt.datetime(2026, 1, 1)
+    pairs = spark.createDataFrame([(1, 7, "a", "t", at), (2, 8, "b", "t", at)],
+                                  "pair_id long, workspace_id long, source_account string, target_account string, requested_at timestamp")
+    rows = [("a", "x", "source"), ("b", "y", "source"), ("b", "both", "source"), ("a", "both", "source"),
+            ("t", "x", "target"), ("t", "y", "target"), ("t", "both", "target"), ("t", "z", "target")]
+    listing = spark.createDataFrame([(account, "c", path, side, 1, at, "m") for account, path, side in rows * 2],
+                                    "account string, container string, path string, side string, size_bytes long, mtime timestamp, content_md5 string")
+    wanted = {("a", "x"): "skip", ("b", "y"): "skip", ("a", "both"): "skip", ("b", "both"): "skip", ("a", "z"): "extra", ("b", "z"): "extra"}
+    plan = sync.sync_plan(listing, pairs).collect()
+    assert {(r.source_account, r.path): r.action for r in plan} == wanted and len(plan) == len(wanted)
+    status = sync.reconcile_blob_contents(listing, pairs).collect()
+    assert {(r.source_account, r.path) for r in status if r.status == "extra"} == {("a", "z"), ("b", "z")} and len(status) == len(wanted)
+
+
+def test_long_numbers_survive_cleaning_digit_by_digit(spark):
+    long, fraction = "1234567890" * 120, "0." + "123456789" * 5
+    body = (f'{{"settings":{{"a":{long}, "b":[-{long},{fraction}e7,"{long}"],"t":"\\\\\\"x: {long}, \\"","tasks":[{{"n":{long},"run_if":1}}]}}}}')
+    exports = _exports(spark, [body, f'{{"a":0{long}}}', f"{{{long}:1}}"])
+    docs = {r.job_id: r.doc for r in jobs.sanitize_job_documents(exports).collect()}
+    read = lambda text: json.loads(text, parse_int=str, parse_float=str)
+    assert read(docs[1]) == read(body)["settings"] and docs[2] is None and docs[3] is None
+    assert [read(r.task) for r in jobs.sanitize_job_tasks(jobs.sanitize_job_documents(exports)).collect()] == [{"n": long}]
+    listing = spark.createDataFrame([(1, 1, "source", "job_list", None, T0, f'[{{"job_id":{long}}}]')],
+                                    "doc_id long, workspace_id long, side string, kind string, scope string, fetched_at timestamp, body string")
+    assert [r.item for r in listings.read_listing_documents(listing).collect()] == [long]
+
+
+def test_json_is_checked_at_any_length_and_depth(spark):
+    deep = "[" * 90000 + "{}" + "]" * 90000
+    texts = {"1" * 5000: True, deep: True, deep + "]": False, deep[1:]: False, deep.replace("{}", '{"a":1,}'): False,
+             deep.replace("{}", '{"a" : [ ], "b":-0.1e+5}, null'): True, deep.replace("{}", "01"): False, deep.replace("{}", '"\\x"'): False,
+             deep.replace("{}", "1 2"): False, deep.replace("{}", '{"a":1,2}'): False, "": False, "NaN": False, " {} ": True, "{} {}": False}
+    rows = spark.createDataFrame(list(texts.items()), "text string, valid boolean")
+    assert rows.filter(is_strict_json("text") != F.col("valid")).count() == 0
+
+
+_CLUSTERS = [("source", '{"clusters":[{"cluster_id":"s1","cluster_name":"Etl"},{"cluster_id":"s2","cluster_name":"two"},{"cluster_id":"s3"}]}'),
+             ("target", '{"clusters":[{"cluster_id":"t1","cluster_name":"Etl"},{"cluster_id":"t2","cluster_name":"two"},{"cluster_id":"t3","cluster_name":"two"}]}')]
+
+
+def test_jobs_are_rewritten_for_target_clusters(spark):
+    clusters = spark.createDataFrame([(i, 1, side, "cluster_list", T0, body) for i, (side, body) in enumerate(_CLUSTERS)],
+                                     "doc_id long, workspace_id long, side string, kind string, fetched_at timestamp, body string")
+    tasks = [{"task_key": "a", "existing_cluster_id": "s1", "run_if": "x", "depends_on": [{"task_key": "b", "outcome": "1"}, 7], "z": {"run_if": None}},
+             {"existing_cluster_id": "s2"}, "odd", {"existing_cluster_id": 5, "q": 10**40}, {"existing_cluster_id": "s1"}]
+    exports = _exports(spark, [json.dumps({"job_id": 1, "settings": {"name": "n", "tasks": tasks, "run_as": 1}}), '{"tasks":null,"x":1}', "[]", '{"tasks":[]}'])
+    got = {r.job_id: (json.loads(r.definition) if r.definition else None, r.n_mapped, r.n_unmapped) for r in jobs.rewrite_jobs(exports, clusters).collect()}
+    wanted = [{"task_key": "a", "existing_cluster_id": "t1", "depends_on": [{"task_key": "b"}, 7], "z": {"run_if": None}},
+              {}, "odd", {"q": 10**40}, {"existing_cluster_id": "t1"}]
+    assert got == {1: ({"name": "n", "tasks": wanted}, 2, 1), 2: ({"tasks": None, "x": 1}, 0, 0), 3: (None, 0, 0), 4: ({"tasks": []}, 0, 0)}
+
+
+def test_cutover_names_scheduled_jobs_that_would_stop(spark):
+    exports = _exports(spark, ['{"settings":{"schedule":{"quartz_cron_expression":"0 0 * * * ?","timezone_id":"UTC"}}}',
+                               '{"schedule":{"quartz_cron_expression":5}}', '{"settings":{"schedule":"daily"},"schedule":{}}', '{"settings":{}}', "oops"])
+    migrated = spark.createDataFrame([(1, 1, 11), (1, 2, None), (1, 3, 13), (1, 4, None), (1, 5, 15)], "workspace_id long, old_job_id long, new_job_id long")
+    got = {r.old_job_id: (r.new_job_id, r.cron, r.timezone, r.action) for r in jobs.cutover_plan(migrated, exports).collect()}
+    assert got == {1: (11, "0 0 * * * ?", "UTC", "activate"), 2: (None, None, None, "no_target"), 3: (13, None, None, "no_schedule"),
+                   4: (None, None, None, "no_schedule"), 5: (15, None, None, "no_schedule")}
+
+
+def test_notebooks_that_jobs_call_are_looked_up_without_extension(spark):
+    path = lambda *paths: json.dumps({"settings": {"tasks": [{"notebook_task": {"notebook_path": p}} for p in paths] + [{"x": 1}]}})
+    exports = _exports(spark, [path("/A b/n.v1", "/A b/n.v1", "/only", "rel", 5), path("/x.y/none", "/a b/n.v1")])
+    objects = spark.createDataFrame([(1, "target", "/A b/n.v1.py", "NOTEBOOK"), (1, "source", "/A b/n.v1.py", "NOTEBOOK"), (1, "source", "/only.sql", "NOTEBOOK"),
+                                     (1, "target", "/only", "FILE"), (2, "target", "/only.py", "NOTEBOOK"), (1, "target", "/x", "NOTEBOOK")],
+                                    "workspace_id long, side string, path string, object_type string")
+    assert {(r.job_id, r.notebook_path): (r.n_tasks, r.status) for r in jobs.check_notebooks(exports, objects).collect()} == {
+        (1, "/A b/n.v1"): (2, "present"), (1, "/only"): (1, "not_copied"), (2, "/x.y/none"): (1, "missing"), (2, "/a b/n.v1"): (1, "missing")}
