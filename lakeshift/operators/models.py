@@ -127,8 +127,8 @@ def train_duration_model(rows: DataFrame) -> tuple[PipelineModel, float, float]:
 
 
 def predict_durations(model: PipelineModel, files: DataFrame) -> DataFrame:
-    """pred_seconds >= 0 for files (target_account, container, path, size_bytes)."""
-    rows = files.select("target_account", "container", "path", F.col("size_bytes").alias("bytes"))
+    """pred_seconds >= 0 for files (source_account, target_account, container, path, size_bytes)."""
+    rows = files.select("source_account", "target_account", "container", "path", F.col("size_bytes").alias("bytes"))
     return (model.transform(duration_features(rows))
-            .select("target_account", "container", "path",
+            .select("source_account", "target_account", "container", "path",
                     F.greatest(F.col("prediction"), F.lit(0.0)).alias("pred_seconds")))

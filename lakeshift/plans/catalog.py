@@ -59,6 +59,10 @@ JOBS = {
     "table_storage_footprint": table_jobs.table_storage_footprint,
     "orphan_blobs_by_container": table_jobs.orphan_blobs_by_container,
     "migrate_catalog_tables": table_jobs.migrate_catalog_tables,
+    "attach_arrived_tables": table_jobs.attach_arrived_tables,
+    "mounts_to_recreate": table_jobs.mounts_to_recreate,
+    "external_locations_to_create": table_jobs.external_locations_to_create,
+    "temporary_storage_grants": table_jobs.temporary_storage_grants,
     "workspace_move_groups": table_jobs.workspace_move_groups,
     "clone_table": table_jobs.clone_table,
     "attach_external_table": table_jobs.attach_external_table,
@@ -66,6 +70,7 @@ JOBS = {
     "reconcile_workspace_objects": workspace_jobs.reconcile_workspace_objects,
     "migrate_notebooks": workspace_jobs.migrate_notebooks,
     "validate_migration": workspace_jobs.validate_migration,
+    "decommission_check": workspace_jobs.decommission_check,
     "migration_report": workspace_jobs.migration_report,
     "workspace_readiness": workspace_jobs.workspace_readiness,
     "approx_distinct_objects_by_account": analysis_jobs.approx_distinct_objects_by_account,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshift.operators import models
 from lakeshift.operators.manifest import source_objects
 from lakeshift.plans.ledger_jobs import remaining_copies
-from lakeshift.session import run_dir
+from lakeshift.session import run_dir, saved
 from lakeshift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,14 @@ def copy_failure_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copy_duration_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted copy time of every remaining file; the held-out mean absolute
-    error and the median baseline's are logged and written."""
+    """Predicted copy time of every remaining file. The run's folders hold the held-out
+    mean absolute error, next to that of the median, and each target account's backlog."""
     model, mae, baseline = models.train_duration_model(
         models.duration_training_rows(read_table(spark, root, "copy_ledger")))
     _write_metrics(spark, "copy_duration_model", {"heldout_mae": mae, "median_baseline_mae": baseline})
-    return models.predict_durations(model, remaining_copies(spark, root))
+    predictions = saved(models.predict_durations(model, remaining_copies(spark, root)), "copy_duration_model")
+    backlog_seconds(predictions).write.parquet(f"{run_dir(spark, 'copy_duration_model')}/backlog")
+    return predictions
 
 
 def backlog_seconds(predictions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import config, inventory, ledger, secrets, sync, targets, workspace
+from lakeshift.operators import config, inventory, ledger, secrets, sync, tables, targets, workspace
 from lakeshift.plans import metadata_jobs, workspace_jobs
 from lakeshift.plans.inventory_jobs import _Inputs
 from lakeshift.session import run_dir
@@ -54,7 +54,7 @@ def workspace_migration_run(spark: SparkSession, root: str) -> DataFrame:
 
     Writes, under one run folder: the source config, the target resource plan,
     the notebook check, the secret put requests, the cleaned job documents and
-    mapping files, the storage sync plan and the remaining copies, the
+    mapping files, the storage sync plan and the remaining copies, the catalog tables' moves, the
     validation checklist and the report. Returns the report. Each artifact is
     written once and later steps read it back, so no step is computed twice.
     """
@@ -74,6 +74,7 @@ def workspace_migration_run(spark: SparkSession, root: str) -> DataFrame:
     sync.write_plan(sync.sync_plan(listing, pairs), f"{folder}/sync_plan")
     ledger.resume_plan(listing, pairs, read_table(spark, root, "copy_ledger")).write.mode("overwrite").parquet(
         f"{folder}/remaining_copies")
+    tables.migrate_catalog_tables(read_table(spark, root, "table_catalog"), pairs).write.parquet(f"{folder}/tables")
     notebooks = workspace_jobs.migrate_notebooks(spark, root)
     notebooks.write.mode("overwrite").parquet(f"{folder}/notebooks")
     notebooks = spark.read.parquet(f"{folder}/notebooks")
