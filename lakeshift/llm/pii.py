@@ -109,22 +109,38 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("_key", each.alias("word")).withColumn("term", F.lower("word"))
 
 
-def disclosures(texts: DataFrame, min_contexts: int = 3) -> DataFrame:
-    """``disclosure`` of each ``value`` by each ``term`` near it: the mutual
-    information of the two over the information in the value, at most 1."""
+def _holding_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How many different ``texts`` hold each ``term`` of a list. Words that aren't on
+    it go no further than the task that reads them, unless the list is very long."""
+    terms = saved(terms.select("term").distinct(), "terms")
+    few = terms.count() <= _FEW_TERMS
+    return (_words(texts).join(F.broadcast(terms) if few else terms, "term").select("_key", "term").distinct()
+            .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+
+
+def disclosures(texts: DataFrame, min_contexts: int = 3, least: float = 0.0) -> DataFrame:
+    """``disclosure`` of each ``value`` by each ``term`` near it, if at least ``least``: the
+    mutual information of the two over the information in the value, at most 1.
+
+    The more texts hold a term, the less it reveals. So a first count over texts with
+    values alone rules out the common terms, and only the others are counted everywhere."""
     holders = saved(texts.filter(F.size("_base") > 0).select("_key", "_text", "_base"), "holders")
     contexts = saved(_contexts(holders).distinct(), "contexts")
-    pairs = saved(contexts.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"))
-                  .filter(F.col("contexts") >= min_contexts)
-                  .join(contexts.select("value", "term", "_key").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")),
-                        ["value", "term"]), "pairs")
     total = texts.select("_key").distinct().count() or 1
     values = (holders.select("_key", F.explode("_base").alias("s")).select("_key", F.lower("s.value").alias("value")).distinct()
               .groupBy("value").agg(F.count(F.lit(1)).alias("n_value")))
-    terms = _words(texts).select("_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    shared = F.log(F.col("both") * total / (F.col("n_value") * F.col("n_term")))
-    return (pairs.join(values, "value").join(terms, "term")
-            .select("value", "term", (shared / F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))).alias("disclosure")))
+    pairs = saved(contexts.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"))
+                  .filter(F.col("contexts") >= min_contexts)
+                  .join(contexts.select("value", "term", "_key").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")),
+                        ["value", "term"]).join(values, "value"), "pairs")
+
+    def disclosed(found: DataFrame) -> DataFrame:
+        shared = F.log(F.col("both") * total / (F.col("n_value") * F.col("n_term")))
+        share = shared / F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))
+        return found.withColumn("disclosure", share).filter(F.col("disclosure") >= least)
+
+    possible = saved(disclosed(pairs.join(_holding_texts(holders, pairs), "term")).drop("n_term"), "possible")
+    return disclosed(possible.join(_holding_texts(texts, possible), "term")).select("value", "term", "disclosure")
 
 
 def _revealing_spans(text: Column, base: Column, words: Column) -> Column:
@@ -147,8 +163,7 @@ def find_spans(docs: DataFrame, text: str = "text", generalise_at: float = 0.5,
     """``docs`` with ``base``, the identifying values, and ``spans``, those and the
     words that reveal them (kinds ``generalise`` and ``remove``), in order."""
     found = docs.withColumns({"_text": text_of(text), "_key": F.xxhash64(text)}).withColumn("_base", base_spans(F.col("_text")))
-    revealing = saved(disclosures(found, min_contexts).groupBy("term").agg(F.max("disclosure").alias("most"))
-                      .filter(F.col("most") >= generalise_at).select("term", (F.col("most") >= remove_at).alias("removed")), "revealing")
+    revealing = saved(disclosures(found, min_contexts, generalise_at).groupBy("term").agg(F.max("disclosure").alias("most")).select("term", (F.col("most") >= remove_at).alias("removed")), "revealing")
     few = revealing.count() <= _FEW_TERMS
     words = (_words(found).join(F.broadcast(revealing) if few else revealing, "term")
              .groupBy("_key").agg(F.collect_set(F.struct("word", "removed")).alias("_words")))
