@@ -9,15 +9,18 @@ chunk is indexed five times, each time without one of its hashes, and such pairs
 under an equal key. Most pairs further apart meet as well: of the pairs with a
 similarity of exactly 0.75, one in 20,000 does not.
 
-Documents with equal sets are one class with one member in the index. Within a
-key, the smallest member comes first; each document is compared with the one that comes
-first under most of its keys, which links groups of copies without listing their
-pairs. Then members of a key still in different groups are compared with each other, by
-a longer signature inside the join and by their full sets if close enough.
+Documents with equal sets are one class with one member in the index. Large families of
+edited copies are linked in rounds, without listing their pairs. Each key names one of its
+members, first the one that shares most keys with others, later any; each other member
+is compared with the one that most of its keys name. Those that link become one
+group, and only keys whose members are in different groups take part in the next round. When
+rounds link few more, the members outside a key's largest group are compared with all others
+under that key, by a longer signature inside the join and by their full sets if close enough.
 A link always rests on the full sets.
 
 Null, empty and blank texts have no shingles and link with nothing. Texts with fewer
-than five words are one shingle. Rows that repeat an id are judged by their own text.
+than five words are one shingle. Rows that repeat an id are judged by their own text; those
+that repeat both are one document and share its fate. Rows without an id join no group.
 """
 
 from __future__ import annotations
@@ -55,6 +58,8 @@ _FAR_BITS = 176
 
 #: Ids up to which a list of them is broadcast.
 _FEW_IDS = 1_000_000
+#: Rounds go on while at least this share of their comparisons gives a link.
+_FRUITFUL = 0.1
 
 _random = np.random.default_rng(20)
 _PLACE = _random.integers(0, 2**63, _WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -177,71 +182,105 @@ def _still_close(percent: int) -> Column:
     return (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (differing <= _FAR_BITS)
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` with one of the distinct ``ids``; a short list goes to the
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(v, text) of the listed ``members`` (v, id, print); a short list goes to the
     texts, and only for a long one do the texts move."""
-    ids = saved(ids, "ids")
-    return texts.join(F.broadcast(ids) if ids.count() <= _FEW_IDS else ids, "id", "left_semi")
+    members = saved(members, "ids")
+    few = members.count() <= _FEW_IDS
+    return texts.join(F.broadcast(members) if few else members, ["id", "print"]).dropDuplicates(["v"]).select("v", "text")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are alike. Only the texts of members that occur
     in a pair are turned into sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(_texts_of(texts, ends).select("id", pandas_udf(_shingle_bytes, "binary")("text").alias("set")), "sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+    sets = saved(_texts_of(texts, members.join(ends, "v").select("v", "id", "print"))
+                 .select("v", pandas_udf(_shingle_bytes, "binary")("text").alias("set")), "sets")
+    both = (pairs.join(sets.select(F.col("v").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(sets.select(F.col("v").alias("b"), F.col("set").alias("set_b")), "b"))
     return saved(both.filter(_alike(percent)("set_a", "set_b")).select("a", "b"), "links")
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (v, label) with the groups joined that ``links`` connect."""
+    of = lambda end: labels.select(F.col("v").alias(end), F.col("label").alias(f"group_{end}"))
+    edges = saved(links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+                  .filter("a <> b").distinct(), "edges")
+    groups = connected_components(edges.select(F.explode(F.array("a", "b")).alias("v")).distinct(), edges)
+    return saved(labels.join(groups.select(F.col("v").alias("label"), F.col("label").alias("lower")), "label", "left")
+                 .select("v", F.coalesce("lower", "label").alias("label")), "labels")
+
+
+def _unsettled(held: DataFrame, labels: DataFrame) -> DataFrame:
+    """The keys, members and groups of ``held`` where a key has members of several groups;
+    ``home`` is the key's largest group."""
+    grouped = saved(held.join(labels, "v"), "grouped")
+    sizes = grouped.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"))
+    mixed = sizes.groupBy("key").agg(F.max_by("label", "size").alias("home"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    return saved(grouped.join(mixed.drop("groups"), "key"), "unsettled")
+
+
+def _named_pairs(held: DataFrame, standing: Column) -> DataFrame:
+    """Each member with the one of another group that most of its keys name, which
+    is the one with the highest ``standing`` under a key."""
+    named = held.groupBy("key").agg(F.max_by(F.struct("v", "label"), standing).alias("named"))
+    return (held.join(named, "key").filter("label <> named.label").groupBy(F.col("v").alias("a"), F.col("named.v").alias("b"))
+            .agg(F.count(F.lit(1)).alias("keys")).groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
-    """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest
-    id that links of at least ``percent`` (75 or more) lead to, its own included."""
-    rows = saved(docs.select(F.col(id_column).alias("id"), pandas_udf(_index, _INDEX)(F.col(text)).alias("x")).select("id", "x.*"), "signatures")
-    classes = saved(rows.filter("n > 0").groupBy("set1", "set2").agg(F.min("id").alias("rep")).filter("rep is not null"), "classes")
-    own = ["id", "set1", "set2"]
-    members = saved(rows.join(classes.select(F.col("rep").alias("id"), "set1", "set2"), own, "left_semi").dropDuplicates(["id"])
-                    .select("id", "n", "keys", *[F.col("signature")[i].alias(q) for i, q in enumerate(_SIGNATURE)]), "members")
-    texts = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).filter("id is not null"))
-
-    keyed = members.select("id", F.explode("keys").alias("key"))
-    shared = saved(keyed.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("many"))
-                   .filter("many > 1").drop("many"), "keys")
+    """Per row of ``docs``: its id, ``n_shingles``, ``component_id``, the smallest id that
+    links of at least ``percent`` (75 or more) lead to, its own included, and
+    ``text_hash``, which tells apart rows that repeat an id."""
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+    rows = saved(texts.select("id", "print", pandas_udf(_index, _INDEX)("text").alias("x")).select("id", "print", "x.*"), "signatures")
+    own = ["set1", "set2"]
+    classes = saved(rows.filter("n > 0 AND id IS NOT NULL").groupBy(*own).agg(F.min(F.struct("id", "print")).alias("rep"))
+                    .select(F.monotonically_increasing_id().alias("v"), *own, "rep.*"), "classes")
+    members = saved(rows.join(classes, [*own, "id", "print"]).dropDuplicates(["v"])
+                    .select("v", "id", "print", "n", "keys", *[F.col("signature")[i].alias(q) for i, q in enumerate(_SIGNATURE)]), "members")
+    known = members.select("v", "id", "print")
+
+    keyed = members.select("v", F.explode("keys").alias("key"))
+    shared = saved(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("many")).filter("many > 1"), "keys")
     held = saved(keyed.join(shared, "key"), "held")
-    signature = members.drop("keys")
-    # Of the members that come first under its keys, the one that shares most keys.
-    likeliest = (held.filter("id != first").groupBy("id", "first").agg(F.count(F.lit(1)).alias("keys"))
-                 .groupBy("id").agg(F.max_by("first", F.struct("keys", -F.col("first"))).alias("b")))
-    stars = (likeliest.select(F.col("id").alias("a"), "b")
-             .join(signature.alias("l"), F.col("a") == F.col("l.id")).join(signature.alias("r"), F.col("b") == F.col("r.id"))
-             .filter(_close(percent)).select("a", "b"))
-    links = _links(saved(stars, "pairs"), texts, percent)
-    vertices = members.select(F.col("id").alias("v"))
-    labels = saved(connected_components(vertices, links), "labels")
-
-    grouped = saved(held.join(labels.withColumnRenamed("v", "id"), "id").select("key", "id", "label"), "grouped")
-    mixed = saved(grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high"), "mixed")
-    unsettled = saved(grouped.join(mixed.select("key"), "key"), "unsettled")
-    sketches = saved(_texts_of(texts, unsettled.select("id").distinct())
-                     .select("id", pandas_udf(_sketches, "array<long>")("text").alias("bits")), "sketches")
-    rest = saved(unsettled.join(members.select("id", "n"), "id").join(sketches, "id"), "rest")
-    apart = (rest.alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                                  & (F.col("l.label") != F.col("r.label")) & _still_close(percent))
-             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
-    more = _links(saved(apart, "pairs"), texts, percent)
+    signature = members.drop("keys", "id", "print")
+    labels = saved(members.select("v", F.col("v").alias("label")), "labels")
+    company = held.groupBy("v").agg(F.sum("many").alias("company"))
+    rest, standing = saved(held.join(company, "v").select("key", "v", F.col("v").alias("label"), "company"), "held"), F.struct("company", "v")
+    held, turn = held.drop("many"), 0
+    while True:
+        pairs = saved(_named_pairs(rest, standing).join(signature.alias("l"), F.col("a") == F.col("l.v"))
+                      .join(signature.alias("r"), F.col("b") == F.col("r.v")).filter(_close(percent)).select("a", "b"), "pairs")
+        links = _links(pairs, texts, known, percent)
+        found, compared = links.count(), pairs.count()
+        labels = _merged(labels, links) if found else labels
+        rest, turn = _unsettled(held, labels), turn + 1
+        if found <= _FRUITFUL * compared:
+            break
+        standing = F.xxhash64("v", F.lit(turn))
+
+    sketches = saved(_texts_of(texts, known.join(rest.select("v").distinct(), "v"))
+                     .select("v", pandas_udf(_sketches, "array<long>")("text").alias("bits")), "sketches")
+    rest = saved(rest.join(members.select("v", "n"), "v").join(sketches, "v"), "rest")
+    apart = (rest.filter("label <> home").alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.label") != F.col("r.label"))
+                                                          & _still_close(percent))
+             .select(F.least("l.v", "r.v").alias("a"), F.greatest("l.v", "r.v").alias("b")).distinct())
+    more = _links(saved(apart, "pairs"), texts, known, percent)
     if not more.isEmpty():
-        labels = saved(connected_components(vertices, links.unionByName(more)), "labels")
+        labels = _merged(labels, more)
 
-    known = saved(classes.join(labels, F.col("rep") == F.col("v")).select("set1", "set2", "label"), "groups")
-    return (rows.filter("n > 0").join(known, ["set1", "set2"], "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id"))
-            .unionByName(rows.filter("n = 0").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                                                     F.col("id").alias("component_id"))))
+    groups = saved(classes.join(labels, "v").select(*own, "id", "label"), "groups")
+    smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
+    found = rows.select("id", "print", "n", *own).join(groups.join(smallest, "label").select(*own, "component_id"), own, "left")
+    group = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id"))
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), group.alias("component_id"), F.col("print").alias("text_hash"))
 
 
 def keep_first(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents of ``docs`` that have the smallest id of their group; of rows
     that repeat an id, those whose own text is not linked with a smaller one."""
     groups = near_duplicate_groups(docs, id_column, text)
-    dropped = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti")
+    dropped = (groups.filter(F.col(id_column) != F.col("component_id"))
+               .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    return docs.join(dropped, (F.col(id_column) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")

@@ -95,6 +95,26 @@ def test_near_duplicates(docs):
     assert got == plain.near_duplicate_groups(_pairs())
 
 
+def test_a_family_of_edited_copies_is_linked(spark):
+    rng = random.Random(8)
+    original, rows = _prose(150, rng).split(), []
+    for i in range(400):
+        words = original[:]
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4, 5, 6, 12])):
+            words[at] = f"w{i}x{at}"
+        rows.append((i + 5, " ".join(words)))
+    rows += [(500, " ".join(original)), (501, "on its own " * 3)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()}
+    assert got == plain.near_duplicate_groups(rows)
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
+    text, other = _prose(60), _prose(60)
+    docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (2, other), (3, f"{other} end"), (None, text)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in near_dedup.keep_first(docs).collect()} == {(1, text), (2, other), (None, text)}
+
+
 def test_shards(docs):
     rows = sharding.assign_shards(docs, shards=4).collect()
     assert {r.doc_id: r.text_crc32 for r in rows} == {doc: plain.crc32(text) for doc, text in _pairs()}
