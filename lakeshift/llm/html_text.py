@@ -1,18 +1,20 @@
 """Main text of web pages, found by removing what a site repeats.
 
 Pages of one host share menus, banners and footers. Every element's subtree is
-hashed, Spark counts on how many different pages of the host each hash occurs,
+hashed, from its own text and the hashes of its children, Spark counts on how many different pages of the host each hash occurs,
 and subtrees that recur on at least half of them are deleted before the text is read:
 a passage that some articles quote stays. Where a page marks its main content
 (``article`` or ``main``), only that is read, and only what recurs inside the main
 content is deleted from it: a paragraph stays in its article however many sidebars
 repeat it. Other pages are read whole, less what recurs anywhere.
-Elements whose tag, role or class says that they are not content go as well, which
-covers sites with few pages.
+Elements whose tag says that they are not content go as well, which covers sites with few
+pages. So do those whose class, id or role names a part of the layout, unless they
+hold most of the page's text: such names are only hints.
 
 Character references are decoded, white space runs become one space. Null, empty
 and tagless documents are fine; cut off pages give the text that arrived. Copies of
-a page count as one page.
+a page count as one page. Other columns stay, but for one named ``text``, which the
+page's text replaces.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|$)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)|<[!?/][^>]*(?:>|$)""",
     re.IGNORECASE | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -49,39 +51,81 @@ _NOT_CONTENT_WORDS = {
     "complementary", "comment", "comments", "respond", "share", "sharing", "social", "related", "newsletter", "subscribe",
     "popup", "modal", "search", "pagination", "hidden"}
 
+#: Names of the header of a site; that of an article is part of its text.
+_SITE_HEADERS = {"header", "site-header", "page-header", "masthead"}
+#: Words that turn such a name into a statement about something else, as in ``has-sidebar``.
+_ABOUT_OTHERS = {"has", "with", "no", "not", "without", "hide", "show"}
+#: Elements that a name never removes.
+_WHOLE_PAGE = {"html", "body", *_MAIN}
+
 #: Pages on which a subtree recurs, and their share of the host's pages, from
 #: which it is a template.
 RECURS = (10, 0.5)
-_LEAST_LENGTH = 24
 
 
 class _Element:
-    __slots__ = ("tag", "start", "end", "skipped", "main")
-
-    def __init__(self, tag: str, start: int, skipped: bool, main: bool):
-        self.tag, self.start, self.end, self.skipped, self.main = tag, start, start, skipped, main
-
-
-def _is_noise(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in _NOT_CONTENT or tag == "header" and not in_main:
-        return True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        words = {*re.split(r"[^a-z]+", value.lower())} if value else {name.lower()}
-        if not words.isdisjoint(_NOT_CONTENT_WORDS) or not in_main and "header" in words:
-            return tag not in _MAIN or not words.isdisjoint({"comment", "comments"})
-    return False
+    __slots__ = ("tag", "parent", "start", "end", "text", "hint", "skipped", "main", "hasher", "hash")
+
+    def __init__(self, tag: str, parent: _Element | None, start: int, text: int, source: str):
+        self.tag, self.parent, self.start, self.end, self.text = tag, parent, start, start, text
+        self.hint, self.skipped, self.main = False, False, False
+        self.hasher, self.hash = hashlib.blake2b(" ".join(source.split()).encode("utf-8", "replace"), digest_size=8), 0
+
+    def close(self, end: int, text: int) -> None:
+        """End the element; ``text`` counts the characters of text up to here."""
+        self.end, self.text = end, text - self.text
+        digest = self.hasher.digest()
+        self.hash, self.hasher = int.from_bytes(digest, "big", signed=True), None
+        if self.parent is not None:
+            self.parent.hasher.update(digest)
+
+
+def _named_as_layout(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is hidden, and whether its names hint at layout."""
+    hint = False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            return True, False
+        if name in ("class", "id", "role"):
+            for token in value.split():
+                words = {*re.split(r"[^a-z]+", token)}
+                hint = hint or token in _SITE_HEADERS or words.isdisjoint(_ABOUT_OTHERS) and not words.isdisjoint(_NOT_CONTENT_WORDS)
+    return False, hint and tag not in _WHOLE_PAGE
+
+
+def _judge(elements: list[_Element], text: int) -> None:
+    """Mark what is main content and what isn't content at all."""
+    for e in elements:
+        in_main = e.parent is not None and e.parent.main
+        e.skipped = (e.skipped or e.parent is not None and e.parent.skipped or e.tag in _NOT_CONTENT
+                     or e.tag == "header" and not in_main or e.hint and 2 * e.text <= text)
+        e.main = not e.skipped and (in_main or e.tag in _MAIN)
 
 
 def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, _Element | None, bool]]]:
     """All elements, and the pieces between tags as (start, end, parent, after a
     block boundary)."""
     elements, pieces, stack = [], [], []
-    at, fresh = 0, True
+    at, fresh, text = 0, True, 0
+
+    def read(start: int, end: int) -> None:
+        nonlocal fresh, text
+        pieces.append((start, end, stack[-1] if stack else None, fresh))
+        fresh = False
+        if words := page[start:end].split():
+            text += sum(map(len, words))
+            if stack:
+                stack[-1].hasher.update(" ".join(words).encode("utf-8", "replace"))
+
+    def close(depth: int, end: int) -> None:
+        while len(stack) > depth:
+            stack.pop().close(end, text)
+
     for token in _TOKEN.finditer(page):
         start, end = token.span()
         if start > at:
-            pieces.append((at, start, stack[-1] if stack else None, fresh))
-            fresh = False
+            read(at, start)
         at = end
         tag = token["tag"]
         if tag is None:
@@ -91,44 +135,33 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, _Element | N
         if token["end"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth].tag == tag:
-                    for open_ in stack[depth:]:
-                        open_.end = end
-                    del stack[depth:]
+                    close(depth, end)
                     break
             continue
         if tag in _VOID:
             continue
         for depth in range(len(stack) - 1, -1, -1) if tag in _CLOSED_BY_NEXT else ():
             if stack[depth].tag in _CLOSED_BY_NEXT[tag]:
-                for open_ in stack[depth:]:
-                    open_.end = start
-                del stack[depth:]
+                close(depth, start)
                 break
             if stack[depth].tag in _SCOPES:
                 break
-        parent = stack[-1] if stack else None
-        in_main = parent is not None and parent.main
-        skipped = parent is not None and parent.skipped or _is_noise(tag, token["attributes"], in_main)
-        element = _Element(tag, start, skipped, in_main or tag in _MAIN and not skipped)
+        element = _Element(tag, stack[-1] if stack else None, start, text, page[start:end])
+        element.skipped, element.hint = _named_as_layout(tag, token["attributes"])
         elements.append(element)
         stack.append(element)
-    for open_ in stack:
-        open_.end = len(page)
     if at < len(page):
-        pieces.append((at, len(page), stack[-1] if stack else None, fresh))
+        read(at, len(page))
+    close(0, len(page))
+    _judge(elements, text)
     return elements, pieces
 
 
-def _hash(subtree: str) -> int:
-    return int.from_bytes(hashlib.blake2b(" ".join(subtree.split()).encode("utf-8", "replace"), digest_size=8).digest(),
-                          "big", signed=True)
-
-
-def _subtrees(page: str, elements: list[_Element]) -> Iterator[tuple[_Element, int]]:
-    """Block elements below the body, with the hash of their source."""
+def _subtrees(elements: list[_Element]) -> Iterator[tuple[_Element, int]]:
+    """Block elements below the body, with their hash."""
     for e in elements:
-        if e.tag not in _INLINE and e.tag not in ("html", "head", "body", *_MAIN) and e.end - e.start >= _LEAST_LENGTH:
-            yield e, _hash(page[e.start:e.end])
+        if e.tag not in _INLINE and e.tag not in ("head", *_WHOLE_PAGE):
+            yield e, e.hash
 
 
 def subtree_hashes(page: str) -> list[dict]:
@@ -136,7 +169,7 @@ def subtree_hashes(page: str) -> list[dict]:
     elements, _ = _parse(page)
     whole = not any(e.main for e in elements)
     found = {}
-    for e, h in _subtrees(page, elements):
+    for e, h in _subtrees(elements):
         found[h] = found.get(h, False) or e.main or whole and not e.skipped
     return [{"hash": h, "inside": inside} for h, inside in found.items()]
 
@@ -147,7 +180,7 @@ def main_text(page: str, anywhere: set[int], inside: set[int]) -> str:
     elements, pieces = _parse(page)
     some_main = any(e.main for e in elements)
     templates = inside if some_main else anywhere
-    cut = [(e.start, e.end) for e, h in _subtrees(page, elements)
+    cut = [(e.start, e.end) for e, h in _subtrees(elements)
            if h in templates and (e.main or not some_main)] if templates else []
     out, gone, k = [], 0, 0
     for start, end, parent, fresh in pieces:

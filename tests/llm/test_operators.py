@@ -209,6 +209,29 @@ def test_article_keeps_a_passage_that_sidebars_repeat(spark):
     assert got[0].endswith("The harbour opens again in early spring.") and "harbour" not in got[1]
 
 
+def test_names_of_the_layout_are_hints(spark):
+    texts = {'<body class="has-sidebar"><p>All of it</p>': "All of it", '<div class="post-content no-sidebar">Whole story</div>': "Whole story",
+             '<p title="Hidden gems of Rome">Rome at night</p><p hidden="">not this</p><p HIDDEN>nor this</p>': "Rome at night",
+             '<div id=search><h1>Found</h1>all the pages</div><div class="site-footer x">by us</div>': "Found all the pages",
+             "<div class='cookie-banner'>We care</div><p data-role='menu'>Soup and bread, twice a day</p>": "Soup and bread, twice a day"}
+    rows = [(i, f"http://{i}.example.com/", page, "own") for i, page in enumerate(texts)]
+    got = html_text.extract(spark.createDataFrame(rows, "id int, url string, html string, hash string")).orderBy("id").collect()
+    assert [r.text for r in got] == [*texts.values()] and {r.hash for r in got} == {"own"}
+
+
+def test_menus_without_telling_names_are_found_by_recurring(spark):
+    rng = random.Random(9)
+    menu = "<div><ul><li><a href=/>Home</a><li>Us</ul></div>"
+    rows = [(i, f"http://h.example.com/{i}", f"<body>{menu}<div><div><h2>T{i}</h2><p>{_prose(9, rng)}</div><div>Ours</div></div>") for i in range(14)]
+    got = html_text.extract(spark.createDataFrame(rows, "id int, url string, html string")).collect()
+    assert all(r.text.startswith(f"T{r.id} ") and len(r.text.split()) == 10 for r in got)
+
+
+def test_deep_pages_take_time_by_their_length():
+    page = "<div>" * 20000 + "deep " * 20000
+    assert html_text.main_text(page, set(), set()).startswith("deep deep") and len(html_text.subtree_hashes(page)) == 20000
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     rng = random.Random(2)
     rows = [(f"{_prose(20, rng)} {'you muslim idiot' if i % 2 else 'hello'} {_prose(20, rng)}", i % 2) for i in range(400)]
