@@ -8,7 +8,8 @@ only new words enter the rounds.
 
 Reads vocabulary files of the tokenizers library that hold a BPE model with word
 ends, lower-cased text and no white space tokens. Null texts count as empty and give
-no tokens. Special tokens written in a text become their own ids.
+no tokens. Special tokens written in a text become their own ids. Repeated rows get equal
+results. Other columns stay, but for those named like a result, which it replaces.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 #: White space to str.split() but not to the tokenizer.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
-_CACHED_WORDS = 300_000
+#: Words, and characters in them, that a worker remembers.
+_CACHED_WORDS, _CACHED_CHARS = 300_000, 10_000_000
 
 
 def _byte_symbols() -> list[str]:
@@ -64,6 +67,7 @@ class WordBpe:
         for token, number in [*vocab.items(), *self.special.items()]:
             self.tokens[number] = token
         self.numbers = np.array([str(i) for i in range(len(self.tokens))], dtype=object)
+        self.token_of = dict(zip(self.numbers.tolist(), self.tokens.tolist()))
         symbols = _byte_symbols()
         self.inner = np.array([vocab[s] for s in symbols])
         self.final = np.array([vocab[s + self.suffix] for s in symbols])
@@ -80,7 +84,7 @@ class WordBpe:
     def _forget(self) -> None:
         """Empty the cache but for the special tokens."""
         self.ids_of = {token: str(number) for token, number in self.special.items()}
-        self.tokens_of = {token: token for token in self.special}
+        self.cached = 0
 
     def _ranked(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place in ``keys`` and the rank of the pairs that start at ``at``;
@@ -130,11 +134,12 @@ class WordBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode the runs without white space that are not known yet."""
-        if len(self.ids_of) + len(chunks) > _CACHED_WORDS:
+        if len(self.ids_of) + len(chunks) > _CACHED_WORDS or self.cached > _CACHED_CHARS:
             self._forget()
         chunks = [*chunks.difference(self.ids_of)]
         if not chunks:
             return
+        self.cached += sum(map(len, chunks))
         plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("\u03a3", "\u03c3").lower()
         pieces = self.pieces.findall(plain)
         words = [p.encode() for p in pieces if p != "\n"]
@@ -142,22 +147,20 @@ class WordBpe:
         chunk_of = np.cumsum(ends_line)[~ends_line]
         ids, word_of = self._merge(words) if words else (np.array([], dtype=int),) * 2
         ends = np.searchsorted(chunk_of[word_of], np.arange(len(chunks)), side="right").tolist()
-        numbers, tokens = self.numbers[ids].tolist(), self.tokens[ids].tolist()
+        numbers = self.numbers[ids].tolist()
         start = 0
         for chunk, end in zip(chunks, ends):
             self.ids_of[chunk] = " ".join(numbers[start:end])
-            self.tokens_of[chunk] = " ".join(tokens[start:end])
             start = end
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Per text: the number of tokens, the ids and the decoded text, both
-        joined by single spaces."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[int, str]]:
+        """Per text: the number of tokens and the ids, joined by single spaces."""
         for group in _by_length(texts):
             split = [self._chunks(text) for text in group]
             self._learn(set().union(*split))
             for chunks in split:
                 ids = " ".join([self.ids_of[c] for c in chunks])
-                yield ids.count(" ") + bool(ids), ids, " ".join([self.tokens_of[c] for c in chunks])
+                yield ids.count(" ") + bool(ids), ids
 
     def _chunks(self, text: str) -> list[str]:
         if "<|" not in text:
@@ -176,7 +179,7 @@ class WordBpe:
 
     def decode(self, ids: str) -> str:
         """The text of space-separated ids."""
-        return " ".join(self.tokens[np.array(ids.split(), dtype=int)]) if ids else ""
+        return " ".join(map(self.token_of.__getitem__, ids.split()))
 
 
 @cache
@@ -184,17 +187,36 @@ def _loaded(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``ids`` and ``decoded``. The vocabulary, a few
-    megabytes at any scale, is read once and broadcast."""
-    spark = docs.sparkSession
+def _broadcast(frame: DataFrame, vocabulary_path: str) -> Broadcast[str]:
+    """The vocabulary, a few megabytes at any scale."""
     with open(vocabulary_path, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+        return frame.sparkSession.sparkContext.broadcast(file.read())
+
+
+def encode(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``ids``, joined by single spaces, and ``decoded``,
+    the text that the ids stand for."""
+    vocabulary = _broadcast(docs, vocabulary_path)
 
     @pandas_udf("n_tokens long, ids string, decoded string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = _loaded(vocabulary.value)
         for texts in batches:
-            yield pd.DataFrame(bpe.encode(["" if t is None else t for t in texts]), columns=["n_tokens", "ids", "decoded"])
+            encoded = bpe.encode(["" if t is None else t for t in texts])
+            yield pd.DataFrame([(n, ids, bpe.decode(ids)) for n, ids in encoded], columns=["n_tokens", "ids", "decoded"])
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_tokens", "ids", "decoded")]
+    return docs.withColumn("_bpe", run(F.col(text))).select(*kept, "_bpe.*")
+
+
+def decode(encoded: DataFrame, vocabulary_path: str, ids: str = "ids") -> DataFrame:
+    """``encoded`` with ``decoded``, the text of its space-separated ``ids``."""
+    vocabulary = _broadcast(encoded, vocabulary_path)
+
+    @pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = _loaded(vocabulary.value)
+        for texts in batches:
+            yield pd.Series([bpe.decode(t or "") for t in texts])
 
-    return docs.withColumn("_bpe", run(F.col(text))).select(*[F.col(f"`{c}`") for c in docs.columns], "_bpe.*")
+    return encoded.withColumn("decoded", run(F.col(ids)))
