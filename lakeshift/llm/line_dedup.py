@@ -23,6 +23,8 @@ from lakeshift.llm.text import SPACES, let, text_of
 from lakeshift.session import saved
 
 KEY = ["h1", "h2"]
+#: Lines in a batch, and the fewest and most batches of one call.
+_BATCH_LINES, _FEWEST, _MOST = 20_000_000, 3, 64
 _LAST_ID = 2**63 - 1
 
 
@@ -77,11 +79,12 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_chars: int = 10,
-                batches: int = 3, seen: SeenLines | None = None) -> DataFrame:
+                seen: SeenLines | None = None) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_lines`` (before) and ``n_dropped``.
 
-    Lines that an earlier document holds are dropped. ``batches`` splits the
-    documents by id; pass ``seen`` to go on from the lines of earlier calls.
+    Lines that an earlier document holds are dropped. Documents are taken in batches by
+    id, more of them the more lines there are; pass ``seen`` to go on from the lines of
+    earlier calls.
     """
     keyed = docs.withColumns({
         "_doc": F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)),
@@ -90,6 +93,7 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                   .select("doc", "row", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
                   "lines")
     seen = seen or SeenLines()
+    batches = min(max(_FEWEST, lines.count() // _BATCH_LINES), _MOST)
     cuts = lines.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)])).first()[0] or []
     bounds = [None, *sorted(set(cuts)), None]
     for low, high in zip(bounds, bounds[1:]):
