@@ -4,7 +4,8 @@ Every rule names a measure of the text and the range it must lie in. The measure
 are built-in expressions over the words and lines of the whole text, so the
 filter stays in the JVM, needs no shuffle and scales with the scan.
 
-Null and empty texts have no words and fail. Repeated rows get equal verdicts,
+A text without any known function word passes that rule if it is written with many letters
+beyond ASCII: it may be in another language. Null and empty texts have no words and fail. Repeated rows get equal verdicts,
 extra columns pass through unless they carry the name of a measure, which the
 measure then replaces.
 """
@@ -19,11 +20,17 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm.text import WORD, let, text_of, words_of
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = ["the", "of", "and", "to", "in", "is", "that", "for", "it", "with",
               "der", "die", "und", "das", "den", "von", "zu", "ist", "nicht", "mit",
               "le", "la", "les", "de", "des", "et", "un", "une", "que", "est",
-              "el", "los", "las", "en", "y", "por", "con", "para", "se", "no"]
+              "el", "los", "las", "en", "y", "por", "con", "para", "se", "no",
+              "il", "di", "che", "per", "una", "sono", "o", "os", "da", "do", "um", "uma", "não", "em",
+              "het", "een", "van", "ik", "niet", "op", "dat"]
+
+#: Share of characters beyond ASCII from which a text counts as written in a language
+#: whose function words aren't listed, so that their absence says nothing.
+OTHER_LANGUAGE = 0.03
 
 #: Words in a window whose repetition counts.
 WINDOW = 8
@@ -108,7 +115,8 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(text_of(text), "\n", -1), lambda line: line.rlike(WORD))
     counts = {"_w": let(words_of(text_of(text)), _word_measures), "_l": let(lines, _line_measures),
               "n_symbols": F.regexp_count(text_of(text), F.lit(r"[#*$%&|<>]")).cast("long"),
-              "n_shouts": F.regexp_count(text_of(text), F.lit("!!"))}
+              "n_shouts": F.regexp_count(text_of(text), F.lit("!!")),
+              "_other": F.octet_length(text_of(text)) - F.length(text_of(text)) >= OTHER_LANGUAGE * F.length(text_of(text))}
     fields = {"_w": ["n_words", "word_chars", "n_stop_words", "n_repeat_words"], "_l": ["n_lines", "n_dup_lines"]}
     n = F.greatest(F.col("n_words"), F.lit(1))
     return (
@@ -118,10 +126,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
             "mean_word_chars": F.col("word_chars") / n,
             "repeat_word_percent": 100 * F.col("n_repeat_words") / n,
             "symbol_ratio": F.col("n_symbols") / n,
-            "stop_word_ratio": F.col("n_stop_words") / n,
+            "stop_word_ratio": F.when((F.col("n_stop_words") == 0) & F.col("_other"), 1.0).otherwise(F.col("n_stop_words") / n),
             "shout_ratio": F.col("n_shouts") / n,
             "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))})
-        .drop("_w", "_l"))
+        .drop("_w", "_l", "_other"))
 
 
 def passes(rules: list[Rule]) -> Column:
