@@ -51,6 +51,13 @@ def test_lines(docs):
     assert got == plain.kept_lines(_pairs())
 
 
+def test_many_lines_are_taken_in_many_batches(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BATCH_LINES", 1)
+    seen = line_dedup.SeenLines()
+    got = {r.doc_id: (r.n_lines, r.n_dropped, plain.sha(r.kept_text)) for r in line_dedup.dedup_lines(docs, seen=seen).collect()}
+    assert got == plain.kept_lines(_pairs()) and len(seen.levels) > 1
+
+
 def test_seen_lines_are_compacted_and_kept(spark):
     seen = line_dedup.SeenLines(fanout=2)
     for doc in range(5):
@@ -90,6 +97,13 @@ def test_quality_measures(docs):
     assert quality_rules.keep_good(docs).columns == docs.columns
 
 
+def test_prose_in_other_languages_passes(spark):
+    polish = ("Każdego ranka piekarz otwierał okno i słuchał, jak miasto budzi się powoli. Później stawiał świeże bułki na półce, "
+              "żeby sąsiedzi mogli wybierać śniadanie przed pracą. Dzieci śmiały się głośno.")
+    rows = [(1, polish), (2, " ".join(f"xq{i}z" for i in range(40))), (3, "the sun and " + _prose(30))]
+    assert {r.id for r in quality_rules.keep_good(spark.createDataFrame(rows, "id long, text string")).collect()} == {1, 3}
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(docs).collect()}
     assert got == plain.near_duplicate_groups(_pairs())
@@ -156,6 +170,12 @@ def test_mix(docs):
     assert mixing.share_out([10, 10, 10], [5, 2, 1], 45) == [20.0, 50 / 3, 25 / 3]
 
 
+def test_repeated_rows_are_taken_as_often_as_planned(spark):
+    docs = spark.createDataFrame([(1, "same words here", "a")] * 9 + [(2, _prose(40), "b")], "doc_id long, text string, source string")
+    planned = {r.doc_id: r.copies for r in mixing.plan_mix(docs).groupBy("doc_id").agg(F.sum("copies").alias("copies")).collect()}
+    assert {r.doc_id: r["count"] for r in mixing.mix(docs).groupBy("doc_id").count().collect()} == {k: n for k, n in planned.items() if n}
+
+
 def test_training_order_survives_files(spark):
     rng = random.Random(6)
     docs = spark.createDataFrame([(i, _prose(rng.randint(1, 300), rng), "ab"[i % 2], 0) for i in range(300)],
@@ -181,6 +201,14 @@ def test_tokens(docs):
         assert (r.n_tokens, r.ids, r.decoded) == (len(ids), " ".join(map(str, ids)), own.decode(ids, skip_special_tokens=False))
 
 
+def test_tokens_replace_columns_of_their_name_and_decode(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode(docs.withColumn("ids", F.lit("own")), path)
+    assert sorted(encoded.columns) == sorted({*docs.columns, "n_tokens", "ids", "decoded"})
+    again = bpe.decode(encoded.withColumnRenamed("decoded", "first"), path)
+    assert again.filter("NOT first <=> decoded").count() == 0 and again.filter("n_tokens > 100").count() > 0
+
+
 def test_top_matches(spark):
     rng = random.Random(1)
     vectors = {i: [rng.uniform(-2, 2) * (1 + i % 3) for _ in range(6)] for i in range(700)} | {i: [0.5] * 6 for i in range(700, 790)}
