@@ -44,6 +44,8 @@ _REACH = 80
 _TERM = r"\p{L}{3,}+"
 #: Revealing words up to which their list is broadcast.
 _FEW_TERMS = 1_000_000
+#: Texts with such words up to which their words go to the texts; beyond, texts move.
+_FEW_TEXTS = 200_000
 
 
 def _luhn(digits: Column) -> Column:
@@ -167,8 +169,9 @@ def find_spans(docs: DataFrame, text: str = "text", generalise_at: float = 0.5,
     few = revealing.count() <= _FEW_TERMS
     words = (_words(found).join(F.broadcast(revealing) if few else revealing, "term")
              .groupBy("_key").agg(F.collect_set(F.struct("word", "removed")).alias("_words")))
+    words = saved(words, "revealing_words")
     more = _revealing_spans(F.col("_text"), F.col("_base"), F.col("_words"))
-    return (found.join(saved(words, "revealing_words"), "_key", "left")
+    return (found.join(F.broadcast(words) if words.count() <= _FEW_TEXTS else words, "_key", "left")
             .withColumn("base", F.col("_base"))
             .withColumn("spans", F.when(F.col("_words").isNull(), F.col("_base"))
                         .otherwise(F.array_sort(F.concat("_base", more))))
