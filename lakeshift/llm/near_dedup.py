@@ -9,14 +9,12 @@ chunk is indexed five times, each time without one of its hashes, and such pairs
 under an equal key. Most pairs further apart meet as well: of the pairs with a
 similarity of exactly 0.75, one in 20,000 does not.
 
-Documents with equal sets are one class with one member in the index. Large families of
-edited copies are linked in rounds, without listing their pairs. Each key names one of its
-members, first the one that shares most keys with others, later any; each other member
-is compared with the one that most of its keys name. Those that link become one
-group, and only keys whose members are in different groups take part in the next round. When
-rounds link few more, the members outside a key's largest group are compared with all others
-under that key, by a longer signature inside the join and by their full sets if close enough.
-A link always rests on the full sets.
+Documents with equal sets are one class with one member in the index. Each key names its
+member with the smallest id, mostly an original, and each other member is compared with the
+one that most of its keys name, which links most copies without listing their pairs. Only keys
+whose members are then in different groups go on: members outside a key's largest group are
+compared with all others under that key, by a longer signature inside the join and by their
+full sets if close enough. A link always rests on the full sets.
 
 Null, empty and blank texts have no shingles and link with nothing. Texts with fewer
 than five words are one shingle. Rows that repeat an id are judged by their own text; those
@@ -58,8 +56,6 @@ _FAR_BITS = 176
 
 #: Ids up to which a list of them is broadcast.
 _FEW_IDS = 1_000_000
-#: Rounds go on while at least this share of their comparisons gives a link.
-_FRUITFUL = 0.1
 
 _random = np.random.default_rng(20)
 _PLACE = _random.integers(0, 2**63, _WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -220,12 +216,12 @@ def _unsettled(held: DataFrame, labels: DataFrame) -> DataFrame:
     return saved(grouped.join(mixed.drop("groups"), "key"), "unsettled")
 
 
-def _named_pairs(held: DataFrame, standing: Column) -> DataFrame:
-    """Each member with the one of another group that most of its keys name, which
-    is the one with the highest ``standing`` under a key."""
-    named = held.groupBy("key").agg(F.max_by(F.struct("v", "label"), standing).alias("named"))
-    return (held.join(named, "key").filter("label <> named.label").groupBy(F.col("v").alias("a"), F.col("named.v").alias("b"))
-            .agg(F.count(F.lit(1)).alias("keys")).groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
+def _named_pairs(held: DataFrame) -> DataFrame:
+    """Each member ``a`` with ``b``, the one that most of its keys name. A key names its
+    member with the smallest id."""
+    named = held.groupBy("key").agg(F.min(F.struct("id", "v")).alias("first")).select("key", F.col("first.v").alias("b"))
+    return (held.join(named, "key").filter("v <> b").groupBy(F.col("v").alias("a"), "b").agg(F.count(F.lit(1)).alias("keys"))
+            .groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -241,30 +237,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
                     .select("v", "id", "print", "n", "keys", *[F.col("signature")[i].alias(q) for i, q in enumerate(_SIGNATURE)]), "members")
     known = members.select("v", "id", "print")
 
-    keyed = members.select("v", F.explode("keys").alias("key"))
-    shared = saved(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("many")).filter("many > 1"), "keys")
+    keyed = members.select("v", "id", F.explode("keys").alias("key"))
+    shared = saved(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("many")).filter("many > 1").drop("many"), "keys")
     held = saved(keyed.join(shared, "key"), "held")
     signature = members.drop("keys", "id", "print")
     labels = saved(members.select("v", F.col("v").alias("label")), "labels")
-    company = held.groupBy("v").agg(F.sum("many").alias("company"))
-    rest, standing = saved(held.join(company, "v").select("key", "v", F.col("v").alias("label"), "company"), "held"), F.struct("company", "v")
-    held, turn = held.drop("many"), 0
-    while True:
-        pairs = saved(_named_pairs(rest, standing).join(signature.alias("l"), F.col("a") == F.col("l.v"))
-                      .join(signature.alias("r"), F.col("b") == F.col("r.v")).filter(_close(percent)).select("a", "b"), "pairs")
-        links = _links(pairs, texts, known, percent)
-        found, compared = links.count(), pairs.count()
-        labels = _merged(labels, links) if found else labels
-        rest, turn = _unsettled(held, labels), turn + 1
-        if found <= _FRUITFUL * compared:
-            break
-        standing = F.xxhash64("v", F.lit(turn))
+    first = (_named_pairs(held)
+             .join(signature.alias("l"), F.col("a") == F.col("l.v")).join(signature.alias("r"), F.col("b") == F.col("r.v")))
+    labels = _merged(labels, _links(saved(first.filter(_close(percent)).select("a", "b"), "pairs"), texts, known, percent))
 
+    rest = _unsettled(held.drop("id"), labels)
     sketches = saved(_texts_of(texts, known.join(rest.select("v").distinct(), "v"))
                      .select("v", pandas_udf(_sketches, "array<long>")("text").alias("bits")), "sketches")
     rest = saved(rest.join(members.select("v", "n"), "v").join(sketches, "v"), "rest")
+    once = (F.col("r.label") == F.col("r.home")) | (F.col("l.v") < F.col("r.v"))
     apart = (rest.filter("label <> home").alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.label") != F.col("r.label"))
-                                                          & _still_close(percent))
+                                                          & once & _still_close(percent))
              .select(F.least("l.v", "r.v").alias("a"), F.greatest("l.v", "r.v").alias("b")).distinct())
     more = _links(saved(apart, "pairs"), texts, known, percent)
     if not more.isEmpty():
