@@ -8,7 +8,7 @@ only, so they stay small next to storage listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import json as J
@@ -41,10 +41,8 @@ def latest_workspaces(exports: DataFrame) -> DataFrame:
 
 def latest_scope_listing(listing: DataFrame) -> DataFrame:
     """Resource rows of each scope's latest listing, repeats once."""
-    last = Window.partitionBy(*SCOPE)
-    return (listing.withColumn("last_listed", F.max("listed_at").over(last))
-            .filter(F.col("listed_at") == F.col("last_listed")).drop("last_listed")
-            .dropDuplicates(["id", "listed_at"]))
+    last = listing.groupBy(*SCOPE).agg(F.max("listed_at").alias("listed_at"))
+    return listing.join(last, [*SCOPE, "listed_at"], "left_semi").dropDuplicates(["id", "listed_at"])
 
 
 def latest_networks(listing: DataFrame) -> DataFrame:

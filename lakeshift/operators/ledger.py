@@ -116,35 +116,31 @@ def copy_waves(remaining: DataFrame, cap: int = 64 << 30, rows_per_bucket: int =
     """Split each target account's remaining files into numbered waves of at
     most ``cap`` bytes (a file larger than ``cap`` forms its own wave).
 
-    Files up to half the cap are laid end to end in path order and cut every
-    half cap, so a wave holds less than one cap. Files above half the cap each
-    get their own wave. That stays within ceil(2 * total / cap) + 1 waves plus
-    one per oversized file. The running sum is computed per hash bucket of an
-    account (buckets sized from the account's file count), and bucket offsets
-    come from a prefix sum over the few bucket totals, so no account is ever
-    sorted in a single task.
+    Files up to half the cap are laid end to end and cut every half cap, so a wave
+    holds less than one cap. Files above half the cap follow, each in its own wave.
+    That stays within ceil(2 * total / cap) + 1 waves plus one per oversized file.
+    Bytes and large files are counted per hash bucket of an account (buckets sized
+    from the account's file count), and a prefix sum over the few buckets says where
+    each begins, so no account is ever sorted in a single task.
     """
-    half = cap // 2
-    key = ["target_account"]
+    half, key = cap // 2, ["target_account"]
+    small = F.col("size_bytes") <= half
     counts = remaining.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    small = remaining.filter(F.col("size_bytes") <= half)
-    bucketed = (small.join(counts, key)
-                .withColumn("bucket", F.pmod(F.xxhash64("container", "path"),
-                                             F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_bucket)))))
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("container", "path").rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("local_start", F.coalesce(F.sum("size_bytes").over(in_bucket), F.lit(0)))
-    totals = bucketed.groupBy(*key, "bucket").agg(F.sum("size_bytes").alias("bucket_bytes"))
-    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_bytes").over(before), F.lit(0)))
-    small_waves = (local.join(offsets.select(*key, "bucket", "offset"), key + ["bucket"])
-                   .withColumn("wave", (F.floor((F.col("offset") + F.col("local_start")) / F.lit(half)) + 1)
-                               .cast("int")))
-    n_small_waves = small_waves.groupBy(*key).agg(F.max("wave").alias("n_small_waves"))
-    big = remaining.filter(F.col("size_bytes") > half)
-    big_order = Window.partitionBy(*key).orderBy("container", "path")
-    big_waves = (big.join(n_small_waves, key, "left")
-                 .withColumn("wave", (F.coalesce("n_small_waves", F.lit(0))
-                                      + F.row_number().over(big_order)).cast("int")))
-    cols = ["target_account", "container", "path", "size_bytes", "wave"]
-    return small_waves.select(*cols).unionByName(big_waves.select(*cols))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("container", "path").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda value, window: F.coalesce(F.sum(value).over(window), F.lit(0))
+    placed = (remaining.join(counts, key)
+              .withColumn("bucket", F.pmod(F.xxhash64("container", "path"),
+                                           F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_bucket))))
+              .withColumns({"start": so_far(F.when(small, F.col("size_bytes")), in_bucket),
+                            "nth_large": so_far(F.when(~small, 1), in_bucket) + 1}))
+    buckets = (placed.groupBy(*key, "bucket")
+               .agg(F.sum(F.when(small, F.col("size_bytes"))).alias("bytes"), F.count_if(~small).alias("n_large"),
+                    F.max(F.when(small, F.col("start"))).alias("last_start"))
+               .select(*key, "bucket", "last_start", so_far("bytes", earlier).alias("bytes_before"),
+                       so_far("n_large", earlier).alias("large_before")))
+    wave_at = lambda start: F.expr(f"(bytes_before + {start}) div {half} + 1")
+    offsets = buckets.withColumn("small_waves", F.coalesce(F.max(wave_at("last_start")).over(Window.partitionBy(*key)), F.lit(0)))
+    wave = F.when(small, wave_at("start")).otherwise(F.col("small_waves") + F.col("large_before") + F.col("nth_large"))
+    return (placed.join(offsets.drop("last_start"), [*key, "bucket"])
+            .select("target_account", "container", "path", "size_bytes", wave.cast("int").alias("wave")))

@@ -120,7 +120,7 @@ def train_duration_model(rows: DataFrame) -> tuple[PipelineModel, float, float]:
     model = Pipeline(stages=_encoders(DURATION_FEATURES) + [huber]).fit(duration_features(train))
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
     mae = evaluator.evaluate(model.transform(duration_features(test)))
-    median = train.agg(F.percentile("label", 0.5)).first()[0]
+    median = train.agg(F.percentile_approx("label", 0.5)).first()[0]
     baseline = test.agg(F.avg(F.abs(F.col("label") - F.lit(median)))).first()[0]
     log.info("copy duration model: held-out MAE %.4f, median baseline %.4f", mae, baseline)
     return model, mae, baseline
