@@ -1,14 +1,18 @@
-"""Exact top-k search by inner product with paged M-trees.
-
-Vectors are spread over pages, and each page is an M-tree: routing vectors with a
-covering radius and the distance to their parent, above leaves whose entries store
-their distance to the leaf's centre. The score of a query changes by at most its own
-length times the distance moved. So a centre's score and radius bound the scores of
-a whole subtree, and the stored distances bound a child before anything is computed
-for it. A search takes the subtree with the highest bound first and ends when no bound
-reaches the k-th best score found.
-
-Queries go to all pages in blocks, and only the best k of each page come back.
+"""Exact top-k search by inner product with a paged M-tree.
+
+The upper nodes of the tree are cells: each vector belongs to the nearest of up to 256
+centres, which are vectors themselves, and a cell has a covering radius. A cell is stored
+in pages, and each page is an M-tree: routing vectors with a covering radius and the
+distance to their parent, above leaves whose entries store their distance to the leaf's
+centre. The score of a query changes by at most its own length times the distance moved.
+So a centre's score and radius bound the scores of a whole subtree, and the stored
+distances bound a child before anything is computed for it. A search takes the subtree with
+the highest bound first and ends when no bound reaches the k-th best score found.
+
+Queries go to the pages in blocks of neighbours, first to one page of their own cell. The
+k-th best score found there closes all cells whose bound is lower; the other cells' pages are
+searched, and only the best k of each come back. How many cells close depends on how far
+the vectors form clusters, the result does not.
 Vectors that are null or hold null or non-finite components take no part; vectors of
 different lengths do not compare. Rows that repeat an id are one entry.
 """
@@ -23,10 +27,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from lakeshift.session import saved
 
 PAGE_ROWS = 4096
+#: Most cells, and so the most centres that the driver and each task hold.
+_CELLS = 256
 _QUERY_ROWS = 256
 _LEAF = 512
 _FANOUT = 8
@@ -122,37 +129,106 @@ class MTree:
         return [(score, -entry) for score, entry in sorted(top, reverse=True)]
 
 
+def _centres(entries: DataFrame, page_rows: int) -> dict[int, np.ndarray]:
+    """Centres of cells by number of components: one entry for each page that the
+    entries fill, at most ``_CELLS``, picked by a hash of the id."""
+    count = min(_CELLS, -(-entries.count() // page_rows))
+    picked = [np.array(r.vector) for r in entries.orderBy(F.xxhash64("id"), "id").limit(count).select("vector").collect()]
+    return {dim: np.unique([v for v in picked if len(v) == dim], axis=0) for dim in {len(v) for v in picked} if dim}
+
+
+def _centres_of(centres: dict[int, np.ndarray], dim: int) -> np.ndarray:
+    return centres.get(dim, np.zeros((1, dim)))
+
+
+def _nearest(centres: dict[int, np.ndarray]):
+    """The cell of a vector and its distance to the cell's centre."""
+    @pandas_udf("cell int, distance double")
+    def run(vectors: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"cell": 0, "distance": 0.0}, index=vectors.index)
+        for dim, own in vectors.groupby(vectors.map(len)):
+            points = np.stack(list(own))
+            away = np.stack([np.linalg.norm(points - c, axis=1) for c in _centres_of(centres, dim)])
+            out.loc[own.index, "cell"], out.loc[own.index, "distance"] = away.argmin(axis=0), away.min(axis=0)
+        return out
+    return run
+
+
+def _reaches(centres: dict[int, np.ndarray]):
+    """Whether a cell can hold an entry that scores at least a query's floor."""
+    @pandas_udf("boolean")
+    def run(vectors: pd.Series, floors: pd.Series, cell: pd.Series, radius: pd.Series) -> pd.Series:
+        verdicts = []
+        for own, least, c, r in zip(vectors, floors, cell, radius):
+            own = np.stack(list(own))
+            centre, length = _centres_of(centres, own.shape[1])[c], np.linalg.norm(own, axis=1)
+            rounding = 1e-9 * (1 + length * (np.linalg.norm(centre) + r))
+            verdicts.append(bool((own @ centre + length * r + rounding >= least).any()))
+        return pd.Series(verdicts, dtype=bool)
+    return run
+
+
 def _search_pages(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         built, tree = None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if built != (row.dim, row.page):
+                if built != (row.dim, row.cell, row.page):
                     shape = (-1, row.dim)
                     tree = MTree(np.array(row.ids), np.concatenate(row.vectors).reshape(shape) if row.dim else np.empty((len(row.ids), 0)))
-                    built = row.dim, row.page
-                found = [(q, entry, score) for q, vector in zip(row.queries, row.query_vectors)
-                         for score, entry in tree.best(q, np.asarray(vector), k)]
+                    built = row.dim, row.cell, row.page
+                found = [(q, entry, score) for q, vector, floor in zip(row.queries, row.query_vectors, row.floors)
+                         for score, entry in tree.best(q, np.asarray(vector), k, floor - 1e-9 * abs(floor))]
                 yield pd.DataFrame(found, columns=["query", "id", "score"])
     return run
 
 
-def search(vectors: DataFrame, k: int, queries: Column) -> DataFrame:
+class PagedTree:
+    """The cells and pages of ``vectors`` (id, vector), written to the shared folder."""
+
+    def __init__(self, vectors: DataFrame, page_rows: int = PAGE_ROWS):
+        entries = saved(vectors.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+        self.centres = _centres(entries, page_rows)
+        self.entries = saved(entries.select("id", "vector", F.size("vector").alias("dim"), _nearest(self.centres)("vector").alias("at"))
+                             .select("id", "vector", "dim", "at.*"), "entries")
+        self.cells = saved(self.entries.groupBy("dim", "cell").agg(
+            F.max("distance").alias("radius"), F.ceil(F.count(F.lit(1)) / page_rows).alias("pages")), "cells")
+        self.pages = saved(
+            self.entries.join(F.broadcast(self.cells), ["dim", "cell"]).withColumn("page", F.pmod(F.xxhash64("id"), "pages"))
+            .groupBy("dim", "cell", "page").agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("all"))
+            .select("dim", "cell", "page", F.col("all.id").alias("ids"), F.col("all.vector").alias("vectors")), "pages")
+
+    def blocks(self, asked: DataFrame) -> DataFrame:
+        """Queries (id, vector, dim, cell, floor) in blocks of one cell each; ``home`` is
+        the page of their cell that a block searches first."""
+        sizes = asked.groupBy("dim", "cell").agg(F.ceil(F.count(F.lit(1)) / _QUERY_ROWS).alias("blocks"))
+        return saved(
+            asked.join(F.broadcast(sizes), ["dim", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .groupBy("dim", "cell", "block").agg(F.sort_array(F.collect_list(F.struct("id", "vector", "floor"))).alias("all"))
+            .join(F.broadcast(self.cells), ["dim", "cell"])
+            .select("dim", F.col("cell").alias("home_cell"), F.pmod("block", "pages").alias("home"), F.col("all.id").alias("queries"),
+                    F.col("all.vector").alias("query_vectors"), F.col("all.floor").alias("floors")), "queries")
+
+    def open_pages(self, blocks: DataFrame) -> DataFrame:
+        """Each block with every page but its home that can hold a result for it."""
+        near = blocks.join(F.broadcast(self.cells), "dim").filter(_reaches(self.centres)("query_vectors", "floors", "cell", "radius"))
+        return (near.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)))
+                .filter("cell <> home_cell OR page <> home").drop("radius", "pages"))
+
+    def found(self, jobs: DataFrame, k: int) -> DataFrame:
+        """(query, id, score): the best ``k`` of each listed page for each query."""
+        return jobs.join(self.pages, ["dim", "cell", "page"]).mapInPandas(_search_pages(k), "query long, id long, score long")
+
+
+def search(vectors: DataFrame, k: int, queries: Column, page_rows: int = PAGE_ROWS) -> DataFrame:
     """(query, rank, id, score): the ``k`` best entries for each row that meets
     ``queries``, among all other rows of ``vectors`` (id, vector)."""
-    entries = saved(vectors.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dim", F.size("vector")), "vectors")
-    sizes = entries.groupBy("dim").agg(F.count(F.lit(1)).alias("rows"), F.count_if(queries).alias("asked"))
-
-    def blocks(rows: DataFrame, total: str, each: int, name: str) -> DataFrame:
-        number = F.pmod(F.xxhash64("id"), F.ceil(F.col(total) / each))
-        return (rows.join(F.broadcast(sizes), "dim").withColumn(name, number).groupBy("dim", name)
-                .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("all")))
-
-    pages = blocks(entries, "rows", PAGE_ROWS, "page").select("dim", "page", F.col("all.id").alias("ids"), F.col("all.vector").alias("vectors"))
-    asked = blocks(entries.filter(queries), "asked", _QUERY_ROWS, "block").select(
-        "dim", "block", F.col("all.id").alias("queries"), F.col("all.vector").alias("query_vectors"))
-    jobs = (saved(asked, "queries").join(sizes.select("dim", F.explode(F.sequence(F.lit(0), F.ceil(F.col("rows") / PAGE_ROWS).cast("int") - 1)).alias("page")), "dim")
-            .withColumn("page", F.col("page").cast("long")).join(saved(pages, "pages"), ["dim", "page"]))
-    found = jobs.mapInPandas(_search_pages(k), "query long, id long, score long")
+    tree = PagedTree(vectors, page_rows)
+    asked = tree.entries.filter(queries).drop("distance")
+    first = tree.blocks(asked.withColumn("floor", F.lit(float("-inf"))))
+    near = saved(tree.found(first.withColumnsRenamed({"home_cell": "cell", "home": "page"}), k), "near")
+    floors = near.groupBy(F.col("query").alias("id")).agg(F.min("score").cast("double").alias("floor"), F.count(F.lit(1)).alias("n")).filter(F.col("n") == k)
+    known = asked.join(floors.drop("n"), "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    found = near.unionByName(tree.found(tree.open_pages(tree.blocks(known)), k))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query", "rank", "id", "score")

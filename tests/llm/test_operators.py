@@ -216,7 +216,22 @@ def test_top_matches(spark):
     frame = topk.quantised(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
     got = {tuple(r) for r in topk.search(frame, 5, F.col("id") % 50 == 0).collect()}
     whole = {i: [int(256 * x // 1) for x in v] for i, v in vectors.items()}
-    assert got == set(plain.top_matches(whole, [i for i in whole if i % 50 == 0], 5))
+    expected = set(plain.top_matches(whole, [i for i in whole if i % 50 == 0], 5))
+    assert got == expected
+    assert {tuple(r) for r in topk.search(frame, 5, F.col("id") % 50 == 0, page_rows=40).collect()} == expected
+
+
+def test_top_matches_skip_pages_of_far_clusters(spark):
+    rng = random.Random(2)
+    vectors = {i: [1000 * (i % 8 == j) + rng.randrange(20) for j in range(8)] for i in range(1600)}
+    frame = spark.createDataFrame([(i, list(map(float, v))) for i, v in vectors.items()], "id long, vector array<double>")
+    tree = topk.PagedTree(frame, page_rows=50)
+    asked = tree.entries.filter("id % 50 = 0").withColumn("floor", F.lit(900_000.0))
+    blocks = tree.blocks(asked)
+    everywhere = blocks.count() * tree.pages.count()
+    assert 0 < tree.open_pages(blocks).count() < everywhere / 3
+    got = {tuple(r) for r in topk.search(frame, 5, F.col("id") % 50 == 0, page_rows=50).collect()}
+    assert got == set(plain.top_matches(vectors, [i for i in vectors if i % 50 == 0], 5))
 
 
 def test_page_text(spark):
