@@ -22,7 +22,8 @@ def _kind(spec: str):
 
 def quarantine_invalid(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write every document that is not one valid JSON text, unchanged, to
-    ``folder/<table>``, and count rows and invalid rows per (table, kind).
+    ``folder/<table>``, and count rows and invalid rows per (table, kind). Documents
+    without a kind are counted together, under null.
 
     The validator runs once per row, while writing the quarantine; invalid
     counts are read back from it, next to raw counts taken from the sources.
@@ -34,10 +35,10 @@ def quarantine_invalid(spark: SparkSession, tables: dict[str, DataFrame], folder
         flagged = df.withColumn("_kind", kind).withColumn("_valid", is_strict_json(F.col(column)))
         (flagged.filter(~F.col("_valid")).drop("_valid")
          .write.mode("overwrite").parquet(f"{folder}/{name}"))
-        bad = (spark.read.parquet(f"{folder}/{name}").groupBy(F.col("_kind").alias("kind"))
+        bad = (spark.read.parquet(f"{folder}/{name}").groupBy(F.col("_kind").alias("bad_kind"))
                .agg(F.count(F.lit(1)).alias("n_invalid")))
         raw = df.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("n_rows"))
-        counts.append(raw.join(bad, "kind", "left").select(
+        counts.append(raw.join(bad, F.col("kind").eqNullSafe(F.col("bad_kind")), "left").select(
             F.lit(name).alias("source_table"), "kind", "n_rows",
             F.coalesce("n_invalid", F.lit(0)).cast("bigint").alias("n_invalid")))
     out = counts[0]

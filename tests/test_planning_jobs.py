@@ -161,3 +161,26 @@ def test_report_and_readiness_count_everything_once(rows):
         ("jobs", "migrated", 3), ("jobs", "without_new_id", 1), ("storage", "containers_ok", 1), ("storage", "containers_error", 1),
         ("storage", "bytes_copied", 7), ("storage", "source_bytes", 3 << 30), ("storage", "source_gb", 3)}
     assert rows("workspace_readiness") == {(1, True, True, True, 2, 0, 0, 1), (2, True, False, False, 0, 0, 0, 0), (3, False, False, False, 0, 0, 0, 0)}
+
+
+def test_source_config_has_a_section_for_each_part_of_a_workspace(rows):
+    found = {id_: json.loads(text) for id_, text in rows("export_source_config")}
+    assert {id_: set(config) for id_, config in found.items()} == dict.fromkeys(
+        (1, 2, 3), {"source", "workspace", "network", "privateEndpoint", "privateDns", "storage"})
+    assert found[1]["source"] == {"subscription": "s", "resourceGroup": "g1", "workspaceName": "w1"}
+    assert found[1]["network"]["vnetAddressSpace"] == "10.0.0.0/16" and [n["name"] for n in found[1]["network"]["subnets"]] == ["pub", "priv"]
+    assert [(a["name"], a["containers"]) for a in found[1]["storage"]["storageAccounts"]] == [("open", []), ("shut", ["b", "a"])]
+    assert found[2]["storage"]["hasAccessConnector"] and not found[2]["network"]["hasVnetInjection"]
+
+
+def test_target_resources_hang_on_their_parents(rows):
+    found = rows("plan_target_resources")
+    names = {(id_, name) for id_, _, name, _, _ in found}
+    assert all((id_, parent) in names for id_, kind, _, parent, _ in found if parent and kind != "resource_group")
+    assert {r[1:4] for r in found if r[0] == 2} == {
+        ("resource_group", "r2", "t"), ("workspace", "two", "r2"), ("access_connector", "ac-two", "r2")}
+    assert {r[2:4] for r in found if r[:2] == (1, "container")} == {("a", "newoneadls1"), ("b", "newoneadls1")}
+
+
+def test_whole_run_ends_with_the_report(rows):
+    assert rows("workspace_migration_run") == rows("migration_report")
