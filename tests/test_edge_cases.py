@@ -1,13 +1,16 @@
 """Literal edge cases on small rows built here, including odd ones."""
 
 import datetime as dt
+import glob
 import json
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from lakeshift.functions.json import is_strict_json
 from lakeshift.operators import approx, job_graph, jobs, ledger, storage, sync
+from lakeshift.plans import metadata_jobs
 from lakeshift.sources import listings, mapping_file
 
 T0 = dt.datetime(2026, 1, 1)
@@ -89,6 +92,18 @@ def test_mapping_file_keeps_commas_spaces_and_missing_ids(spark, scratch):
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r)
 
 
+def test_documents_of_a_workspace_share_a_file(spark, scratch):
+    docs = spark.range(400).selectExpr("id % 5 AS workspace_id", "concat('{\"n\":', id, '}') AS doc")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        metadata_jobs.write_documents(docs, f"{scratch}/documents")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(f"{scratch}/documents/*/*.txt")) == 5
+    back = spark.read.text(f"{scratch}/documents").selectExpr("workspace_id", "value AS doc")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_container_sizes_total_is_not_a_sum_of_floors(spark):
     mib = 1 << 20
     listing = spark.createDataFrame(
