@@ -104,6 +104,14 @@ def test_documents_of_a_workspace_share_a_file(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
 
 
+def test_mapping_files_are_shared_out_among_tasks(spark, scratch):
+    rows = [(w, 1, 2, "a") for w in range(30)]
+    mapping_file.write_mapping(spark.createDataFrame(rows, "workspace_id long, old_job_id long, new_job_id long, name string"), f"{scratch}/m")
+    files = [os.path.basename(f) for f in glob.glob(f"{scratch}/m/*/*.txt")]
+    assert len(files) == 30 and len(set(files)) > 1
+    assert sorted(map(tuple, mapping_file.read_mapping(spark, f"{scratch}/m").collect())) == rows
+
+
 def test_container_sizes_total_is_not_a_sum_of_floors(spark):
     mib = 1 << 20
     listing = spark.createDataFrame(
