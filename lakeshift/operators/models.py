@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.ledger import FILE_KEY, final_entries
 from lakeshift.operators.manifest import source_objects
+from lakeshift.session import saved
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ def file_features(files: DataFrame) -> DataFrame:
 
 
 def _encoders(numeric: list[str]) -> list:
-    stages = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in _CATEGORIES]
+    stages = [StringIndexer(inputCols=[f"c_{c}" for c in _CATEGORIES], outputCols=[f"i_{c}" for c in _CATEGORIES], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"i_{c}" for c in _CATEGORIES],
                                 outputCols=[f"o_{c}" for c in _CATEGORIES], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=numeric + [f"o_{c}" for c in _CATEGORIES], outputCol="features"))
@@ -71,12 +72,15 @@ def failure_training_rows(ledger: DataFrame, listing: DataFrame) -> DataFrame:
     final = (final_entries(ledger).filter(F.col("status").isin("ok", "error"))
              .select(*FILE_KEY, (F.col("status") == "error").cast("double").alias("label")))
     files = source_objects(listing).withColumnRenamed("account", "source_account")
-    return final.join(files, FILE_KEY).withColumnRenamed("source_account", "account")
+    return (final.join(files, FILE_KEY)
+            .select(F.col("source_account").alias("account"), "container", "path", "label", "size_bytes", "access_tier", "mtime"))
 
 
 def train_failure_model(rows: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on a random 80% of files; return the model and its held-out ROC AUC."""
-    train, test = rows.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+    """Fit on a random 80% of files; return the model and its held-out ROC AUC.
+
+    Fitting and testing go over the rows several times, so these are written once."""
+    train, test = saved(rows, "failure_training_rows").randomSplit([0.8, 0.2], seed=SPLIT_SEED)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=_encoders(FAILURE_FEATURES) + [lr]).fit(file_features(train))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",

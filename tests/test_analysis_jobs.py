@@ -42,3 +42,18 @@ def test_failure_risk_covers_the_backlog_and_ranks_held_out_files(spark, sf):
     assert left.exceptAll(risk.select(*key)).isEmpty() and risk.select(*key).exceptAll(left).isEmpty()
     _, auc = models.train_failure_model(models.failure_training_rows(read_table(spark, sf, "copy_ledger"), read_table(spark, sf, "blob_listing")))
     assert auc >= 0.6
+
+
+def test_training_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def label(n):
+        seen.add(1)
+        return float(n % 3 == 0)
+
+    files = spark.range(300).select(
+        F.lit("a").alias("account"), F.lit("c").alias("container"), F.format_string("d/%d.csv", "id").alias("path"), label("id").alias("label"),
+        F.col("id").alias("size_bytes"), F.lit("Hot").alias("access_tier"), F.timestamp_seconds("id").alias("mtime"))
+    _, auc = models.train_failure_model(files)
+    assert seen.value == 300 and 0 <= auc <= 1
