@@ -7,6 +7,7 @@ import os
 import random
 import sys
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,21 @@ def test_mix(docs):
     assert mixing.share_out([10, 10, 10], [5, 2, 1], 45) == [20.0, 50 / 3, 25 / 3]
 
 
+@pytest.mark.parametrize("schedules", [((1, 3), (3, 1)), ((1, 1, 0), (0, 2, 5)), ((2, 2), (2, 2))])
+def test_sources_follow_their_schedules(spark, schedules):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("w " * 5).alias("text"), F.concat(F.lit("s"), F.col("id") % 2).alias("source"))
+    plan = mixing.plan_mix(docs, weights=(3, 1), share=0.5, schedules=schedules).collect()
+    placed = sorted((due, r.source) for r in plan for due in r.due)
+    # A copy stands where its position says: all words before it are that share of the mix.
+    assert all(abs(due - i / len(placed)) < 0.002 for i, (due, _) in enumerate(placed))
+    targets = {r.source: r.target for r in plan}
+    assert targets == {"s0": 11250, "s1": 3750}
+    # The mix's first words come from the sources in the proportion of their weights at the start.
+    start = [targets[s] * own[0] / np.trapezoid(own, dx=1 / (len(own) - 1)) for s, own in zip(("s0", "s1"), schedules)]
+    early = [s for _, s in placed[:150]]
+    assert abs(early.count("s0") / 150 - start[0] / sum(start)) < 0.05
+
+
 def test_repeated_rows_are_taken_as_often_as_planned(spark):
     docs = spark.createDataFrame([(1, "same words here", "a")] * 9 + [(2, _prose(40), "b")], "doc_id long, text string, source string")
     planned = {r.doc_id: r.copies for r in mixing.plan_mix(docs).groupBy("doc_id").agg(F.sum("copies").alias("copies")).collect()}
