@@ -124,6 +124,24 @@ def test_a_family_of_edited_copies_is_linked(spark):
     assert got == plain.near_duplicate_groups(rows)
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(9)
+    original = _prose(150, rng).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 401):
+        words = original[:]
+        # Every other copy is edited just too much to be linked with the original.
+        for at in range(4, 29, 5) if i % 2 else [rng.randrange(40, 150)]:
+            words[at] = f"w{i}x{at}"
+        rows.append((i, " ".join(words)))
+    compared, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()}
+    assert got == plain.near_duplicate_groups(rows)
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
     text, other = _prose(60), _prose(60)
     docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (2, other), (3, f"{other} end"), (None, text)], "doc_id long, text string")
